@@ -1,0 +1,181 @@
+"""One data pass of logistic statistics for many models at once.
+
+A pass evaluates a list of *requests*. Each request names a dataset, a shard
+count m and one model per shard (shard = row key modulo m, non-negative), and
+asks for, per shard:
+
+    gradient  sum (s - b) x        with s = sigmoid(y_shard . x)
+    hessian   sum s (1 - s) x x^T  (optional)
+    ll        sum b ln s + (1 - b) ln(1 - s)   (finite for any margin)
+    n         row count
+
+and optionally the same gradient, ll and count for one extra *hub* model over
+all rows of the dataset (for convergence traces). The kernel runs in
+``mapInArrow``: NumPy matrix products per Arrow batch and a running sum per
+(request, shard) inside the task, then one long row per statistic. The partial
+sums are combined either on the driver, when their number is known to be small
+(tasks x statistics), or by a ``groupBy().sum()`` otherwise. Raw rows never leave
+their task, so shard sizes and skew do not matter.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shardfit.functions.linalg import log_likelihood_terms, sigmoid
+
+# Largest number of partial-sum rows combined on the driver; above it the
+# combination runs as a Spark aggregation.
+DRIVER_COMBINE_LIMIT = 2_000_000
+HUB = -1
+
+
+@dataclass
+class Request:
+    dataset: str
+    m: int
+    models: np.ndarray | None  # m x p, one model per shard, or None for a hub-only request
+    hessian: bool = True
+    hub: np.ndarray | None = None
+
+
+@dataclass
+class ShardStats:
+    grad: np.ndarray  # m x p
+    hess: np.ndarray | None  # m x p x p
+    ll: np.ndarray  # m
+    n: np.ndarray  # m
+
+
+@dataclass
+class HubStats:
+    grad: np.ndarray
+    ll: float
+    n: int
+
+
+def _layout(p: int, hessian: bool) -> tuple[int, int, int]:
+    h = p * (p + 1) // 2 if hessian else 0
+    return p, h, p + h + 2
+
+
+def pass_kernel(requests: list[Request], key_col: str):
+    specs = []
+    for r in requests:
+        p = r.models.shape[1] if r.models is not None else len(r.hub)
+        specs.append((r.dataset, r.m, r.models, r.hessian, r.hub, p))
+
+    def kernel(batches):
+        acc: dict = {}
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if table.num_rows == 0:
+                continue
+            datasets = table.column("dataset").to_numpy(zero_copy_only=False)
+            keys = table.column(key_col).to_numpy()
+            labels = table.column("label").to_numpy()
+            lists = table.column("features").combine_chunks()
+            by_ds = pd.Series(np.arange(len(datasets))).groupby(datasets).indices
+            for t_id, (ds, m, models, hessian, hub, p) in enumerate(specs):
+                idx = by_ds.get(ds)
+                if idx is None or len(idx) == 0:
+                    continue
+                sub = lists.take(pa.array(idx))
+                x = np.asarray(sub.flatten().to_numpy(zero_copy_only=False), dtype=np.float64).reshape(len(idx), p)
+                b = labels[idx]
+                if models is not None:
+                    shard = np.mod(keys[idx], m)
+                    for s in np.unique(shard):
+                        sel = shard == s
+                        xs, bs = x[sel], b[sel]
+                        t = xs @ models[s]
+                        sg = sigmoid(t)
+                        parts = [xs.T @ (sg - bs)]
+                        if hessian:
+                            h = (xs * (sg * (1.0 - sg))[:, None]).T @ xs
+                            parts.append(h[np.triu_indices(p)])
+                        parts.append([log_likelihood_terms(bs, t).sum(), float(len(bs))])
+                        vec = np.concatenate(parts)
+                        k = (t_id, int(s))
+                        acc[k] = acc[k] + vec if k in acc else vec
+                if hub is not None:
+                    t = x @ hub
+                    vec = np.concatenate([x.T @ (sigmoid(t) - b), [log_likelihood_terms(b, t).sum(), float(len(b))]])
+                    k = (t_id, HUB)
+                    acc[k] = acc[k] + vec if k in acc else vec
+        for (t_id, s), vec in acc.items():
+            n = len(vec)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(n, t_id, dtype=np.int32)),
+                    pa.array(np.full(n, s, dtype=np.int32)),
+                    pa.array(np.arange(n, dtype=np.int32)),
+                    pa.array(vec),
+                ],
+                names=["task", "shard", "k", "value"],
+            )
+
+    return kernel
+
+
+def run_pass(rows: DataFrame, requests: list[Request], key_col: str = "obs_id") -> list[tuple[ShardStats | None, HubStats | None]]:
+    """Evaluate all requests in one scan of ``rows`` (dataset, key, features, label)."""
+    partials = rows.select("dataset", key_col, "features", "label").mapInArrow(
+        pass_kernel(requests, key_col), "task int, shard int, k int, value double"
+    )
+    width = 0
+    for r in requests:
+        p = r.models.shape[1] if r.models is not None else len(r.hub)
+        width += (r.m if r.models is not None else 0) * _layout(p, r.hessian)[2] + (p + 2 if r.hub is not None else 0)
+    if rows.rdd.getNumPartitions() * max(width, 1) <= DRIVER_COMBINE_LIMIT:
+        table = partials.toArrow()
+        pdf = table.to_pandas()
+        combined = pdf.groupby(["task", "shard", "k"], sort=True)["value"].sum().reset_index()
+    else:
+        combined = partials.groupBy("task", "shard", "k").agg(F.sum("value").alias("value")).toPandas()
+    return _unpack(combined, requests)
+
+
+def _unpack(df: pd.DataFrame, requests: list[Request]):
+    out = []
+    groups = {key: g for key, g in df.groupby(["task", "shard"], sort=True)} if len(df) else {}
+    for t_id, r in enumerate(requests):
+        p = r.models.shape[1] if r.models is not None else len(r.hub)
+        shard_stats = None
+        if r.models is not None:
+            gp, gh, width = _layout(p, r.hessian)
+            grad = np.zeros((r.m, p))
+            hess = np.zeros((r.m, p, p)) if r.hessian else None
+            ll = np.zeros(r.m)
+            n = np.zeros(r.m)
+            iu = np.triu_indices(p)
+            for s in range(r.m):
+                g = groups.get((t_id, s))
+                if g is None:
+                    continue
+                vec = np.zeros(width)
+                vec[g["k"].to_numpy()] = g["value"].to_numpy()
+                grad[s] = vec[:p]
+                if r.hessian:
+                    h = np.zeros((p, p))
+                    h[iu] = vec[p : p + gh]
+                    h = h + np.triu(h, 1).T
+                    hess[s] = h
+                ll[s] = vec[p + gh]
+                n[s] = vec[p + gh + 1]
+            shard_stats = ShardStats(grad, hess, ll, n)
+        hub_stats = None
+        if r.hub is not None:
+            g = groups.get((t_id, HUB))
+            vec = np.zeros(p + 2)
+            if g is not None:
+                vec[g["k"].to_numpy()] = g["value"].to_numpy()
+            hub_stats = HubStats(vec[:p], float(vec[p]), int(round(vec[p + 1])))
+        out.append((shard_stats, hub_stats))
+    return out
