@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+
+Each entry reads the stored tables registered as views under their own names.
+"""
+
+ORACLES: dict[str, str] = {}
