@@ -123,3 +123,83 @@ def approx_distinct_sources(spark: SparkSession, folder: str, rsd: float = 0.01)
     return keyed.groupBy("dataset").agg(
         F.count("*").alias("n_rows"), F.approx_count_distinct("key", rsd).alias("n_sources")
     )
+
+
+# Reference SQL (DuckDB) for some of the jobs above.
+ASSIGN_SHARDS_SQL = obs_src.CURRENT_VALID_SQL + """
+SELECT obs_id, dataset, CAST(((obs_id % 8) + 8) % 8 AS INTEGER) AS shard FROM cv
+"""
+
+DATASET_SHAPE_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY ingest_time DESC) AS rn FROM observations
+  ) WHERE rn = 1
+)
+SELECT dataset, count(*) AS n_rows, CAST(min(len(features)) AS INTEGER) AS min_width,
+       CAST(max(len(features)) AS INTEGER) AS max_width,
+       CAST(count(DISTINCT ((obs_id % 8) + 8) % 8) AS INTEGER) AS n_shards
+FROM cur WHERE features IS NOT NULL GROUP BY dataset
+"""
+
+FEATURE_MOMENTS_SQL = obs_src.CURRENT_VALID_SQL + """,
+vals AS (
+  SELECT dataset, unnest(generate_series(-1, len(features) - 1)) AS feature,
+         unnest(list_prepend(label, features)) AS x
+  FROM cv
+)
+SELECT dataset, CAST(feature AS INTEGER) AS feature, count(*) AS n, avg(x) AS mean, stddev_pop(x) AS std,
+       min(x) AS min, max(x) AS max
+FROM vals GROUP BY 1, 2
+"""
+
+LABEL_BALANCE_SQL = obs_src.CURRENT_VALID_SQL + """,
+b AS (SELECT dataset, upper(trim(source_key, ' \t')) AS key, label FROM cv WHERE task = 'binary'),
+per_key AS (SELECT dataset, key, count(*) AS n, sum(CAST(label AS BIGINT)) AS pos FROM b GROUP BY 1, 2),
+top AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY n DESC, key ASC) AS rk
+    FROM per_key WHERE key IS NOT NULL
+  ) WHERE rk = 1
+)
+SELECT dataset, 'all' AS scope, sum(n) AS n_rows, sum(pos) AS n_positive, sum(pos) / sum(n) AS positive_share
+FROM per_key GROUP BY dataset
+UNION ALL
+SELECT dataset, 'top_source', n, pos, pos / n FROM top
+"""
+
+QUALITY_REPORT_SQL = """
+WITH v AS (
+  SELECT obs_id, ingest_time, count(*) AS copies, any_value(dataset) AS dataset, any_value(event_time) AS event_time
+  FROM observations GROUP BY obs_id, ingest_time
+),
+vc AS (
+  SELECT dataset, sum(copies) AS n_rows, count(DISTINCT obs_id) AS n_ids, sum(copies) - count(*) AS n_copies,
+         sum(CASE WHEN event_time IS NOT NULL AND epoch_us(ingest_time) - epoch_us(event_time) > 3600000000
+             THEN 1 ELSE 0 END) AS n_late
+  FROM v GROUP BY dataset
+),
+per_id AS (SELECT obs_id, count(*) AS n_versions FROM v GROUP BY obs_id),
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY ingest_time DESC) AS rn FROM observations
+  ) WHERE rn = 1
+),
+chk AS (
+  SELECT c.obs_id, c.dataset, c.source_key,
+    NOT (s.dataset IS NOT NULL AND c.features IS NOT NULL AND len(c.features) = s.n_features
+      AND coalesce(list_bool_and(list_transform(c.features, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x))), true)
+      AND c.label IS NOT NULL AND NOT isnan(c.label) AND NOT isinf(c.label)
+      AND (s.task <> 'binary' OR c.label IN (0, 1))) AS invalid
+  FROM cur c LEFT JOIN dataset_specs s USING (dataset)
+),
+ic AS (
+  SELECT chk.dataset, sum(CASE WHEN n_versions > 1 THEN 1 ELSE 0 END) AS n_corrected,
+         sum(CASE WHEN invalid THEN 1 ELSE 0 END) AS n_invalid,
+         sum(CASE WHEN source_key IS NULL THEN 1 ELSE 0 END) AS n_null_source
+  FROM chk JOIN per_id USING (obs_id) GROUP BY chk.dataset
+)
+SELECT vc.dataset, n_rows, n_ids, n_copies, coalesce(n_corrected, 0) AS n_corrected, n_late,
+       coalesce(n_invalid, 0) AS n_invalid, coalesce(n_null_source, 0) AS n_null_source
+FROM vc LEFT JOIN ic USING (dataset)
+"""

@@ -156,3 +156,65 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("n_invalid", F.lit(0)).cast("long").alias("n_invalid"),
         F.coalesce("n_null_source", F.lit(0)).cast("long").alias("n_null_source"),
     )
+
+
+# Reference SQL (DuckDB): current valid observations as a WITH-clause prefix,
+# defining ``cur`` (latest version per obs_id) and ``cv`` (valid current rows with
+# the dataset's task and n_features).
+CURRENT_VALID_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY ingest_time DESC) AS rn FROM observations
+  ) WHERE rn = 1
+),
+cv AS (
+  SELECT c.*, s.task, s.n_features
+  FROM cur c JOIN dataset_specs s USING (dataset)
+  WHERE c.features IS NOT NULL AND len(c.features) = s.n_features
+    AND list_bool_and(list_transform(c.features, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x)))
+    AND c.label IS NOT NULL AND NOT isnan(c.label) AND NOT isinf(c.label)
+    AND (s.task <> 'binary' OR c.label IN (0, 1))
+)
+"""
+
+QUARANTINE_SQL = """
+WITH v AS (
+  SELECT obs_id, ingest_time, any_value(dataset) AS dataset, any_value(features) AS features,
+         any_value(label) AS label
+  FROM observations GROUP BY obs_id, ingest_time
+),
+r AS (
+  SELECT v.obs_id, v.ingest_time, v.dataset,
+    CASE
+      WHEN s.dataset IS NULL THEN 'unknown_dataset'
+      WHEN v.features IS NULL THEN 'null_features'
+      WHEN len(v.features) <> s.n_features THEN 'wrong_width'
+      WHEN list_bool_or(list_transform(v.features, lambda x: x IS NULL)) THEN 'null_value'
+      WHEN list_bool_or(list_transform(v.features, lambda x: isnan(x) OR isinf(x))) THEN 'non_finite'
+      WHEN v.label IS NULL THEN 'null_label'
+      WHEN isnan(v.label) OR isinf(v.label) OR (s.task = 'binary' AND v.label NOT IN (0, 1)) THEN 'bad_label'
+    END AS reason
+  FROM v LEFT JOIN dataset_specs s USING (dataset)
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+UPSERT_SQL = CURRENT_VALID_SQL + """
+SELECT obs_id, dataset, upper(trim(source_key, ' \t')) AS source_key, event_time, ingest_time, features, label
+FROM cv
+"""
+
+LATE_ARRIVAL_SQL = """
+WITH v AS (
+  SELECT obs_id, ingest_time, any_value(dataset) AS dataset, any_value(event_time) AS event_time
+  FROM observations GROUP BY obs_id, ingest_time
+),
+d AS (
+  SELECT dataset, epoch_us(ingest_time) - epoch_us(event_time) AS us FROM v WHERE event_time IS NOT NULL
+)
+SELECT dataset,
+  CASE WHEN us < 60000000 THEN 'under_1m' WHEN us < 3600000000 THEN '1m_1h'
+       WHEN us < 86400000000 THEN '1h_1d' ELSE 'over_1d' END AS bucket,
+  count(*) AS n_versions, max(us) / 1e6 AS max_delay_s
+FROM d GROUP BY 1, 2
+"""
