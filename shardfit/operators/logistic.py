@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.functions.linalg import log_likelihood_terms, sigmoid
+from shardfit.session import ship_package
 
 # Largest number of partial-sum rows combined on the driver; above it the
 # combination runs as a Spark aggregation.
@@ -126,6 +127,7 @@ def pass_kernel(requests: list[Request], key_col: str):
 
 def run_pass(rows: DataFrame, requests: list[Request], key_col: str = "obs_id") -> list[tuple[ShardStats | None, HubStats | None]]:
     """Evaluate all requests in one scan of ``rows`` (dataset, key, features, label)."""
+    ship_package(rows.sparkSession)
     partials = rows.select("dataset", key_col, "features", "label").mapInArrow(
         pass_kernel(requests, key_col), "task int, shard int, k int, value double"
     )

@@ -29,6 +29,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardfit.session import ship_package
+
 COUNT_INDEX = -2
 LABEL_INDEX = -1
 # Largest number of statistics rows brought to the driver. It bounds groups x p^2,
@@ -60,14 +62,21 @@ def _key_fields(df: DataFrame, keys: list[str]) -> list[T.StructField]:
     return [T.StructField(k, df.schema[k].dataType, True) for k in keys]
 
 
-def moment_partials(df: DataFrame, keys: list[str], features: str = "features", label: str | None = "label") -> DataFrame:
-    """Per-task partial sums of v v^T per group (see module docstring)."""
+def moment_partials(
+    df: DataFrame, keys: list[str], features: str = "features", label: str | None = "label", weight: str | None = None
+) -> DataFrame:
+    """Per-task partial sums of w v v^T per group (see module docstring); w = 1 without ``weight``.
+
+    A weight of -1 retracts a row's earlier contribution, which incremental
+    (streaming) statistics use when a correction replaces a version.
+    """
+    ship_package(df.sparkSession)
     out_schema = T.StructType(
         _key_fields(df, keys)
         + [T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()), T.StructField("value", T.DoubleType())]
     )
     key_types = [df.schema[k].dataType for k in keys]
-    cols = keys + [features] + ([label] if label else [])
+    cols = keys + [features] + ([label] if label else []) + ([weight] if weight else [])
     with_label = label is not None
 
     def kernel(batches):
@@ -78,15 +87,22 @@ def moment_partials(df: DataFrame, keys: list[str], features: str = "features",
                 continue
             lists = table.column(features).combine_chunks()
             labels = table.column(label).to_numpy(zero_copy_only=False) if with_label else None
+            weights = table.column(weight).to_numpy(zero_copy_only=False).astype(np.float64) if weight else None
             for key, idx in _group_indices(table, keys).items():
                 x = _matrix(lists, idx)
                 a = np.column_stack([labels[idx], x]) if with_label else x
-                gram = a.T @ a
+                if weights is None:
+                    gram = a.T @ a
+                    count = float(len(idx))
+                else:
+                    w = weights[idx]
+                    gram = (a * w[:, None]).T @ a
+                    count = float(w.sum())
                 if key in acc:
                     acc[key][0] += gram
-                    acc[key][1] += len(idx)
+                    acc[key][1] += count
                 else:
-                    acc[key] = [gram, len(idx)]
+                    acc[key] = [gram, count]
         for key, (gram, n) in acc.items():
             d = gram.shape[0]
             iu, ju = np.triu_indices(d)
@@ -116,10 +132,12 @@ def _arrow_type(t: T.DataType) -> pa.DataType:
     raise TypeError(f"unsupported group key type {t}")
 
 
-def moments(df: DataFrame, keys: list[str], features: str = "features", label: str | None = "label") -> DataFrame:
+def moments(
+    df: DataFrame, keys: list[str], features: str = "features", label: str | None = "label", weight: str | None = None
+) -> DataFrame:
     """Per-group sums of v_i * v_j for i <= j (label at index -1) and the count at (-2, -2)."""
     return (
-        moment_partials(df, keys, features, label)
+        moment_partials(df, keys, features, label, weight)
         .groupBy(*keys, "i", "j")
         .agg(F.sum("value").alias("value"))
     )
