@@ -9,6 +9,7 @@ the pinned training rows however many configurations run.
 
 from __future__ import annotations
 
+import logging
 import time
 
 import numpy as np
@@ -44,6 +45,8 @@ from shardfit.plans.common import (
 from shardfit.session import pin, release
 from shardfit.sources import observations as obs_src
 
+log = logging.getLogger("shardfit.training")
+
 LINEAR = ["consensus_ridge", "linear_gd", "linear_sharded_gd", "linear_decay_gd"]
 LOGISTIC = ["consensus_logistic", "logistic_gd"]
 ALL_METHODS = LINEAR + LOGISTIC
@@ -148,8 +151,18 @@ def _theta_rows(config_id: int, theta: np.ndarray) -> list[tuple]:
     return [(int(config_id), f, float(v)) for f, v in enumerate(theta)]
 
 
-def fit_consensus_ridge(spark: SparkSession, folder: str) -> DataFrame:
-    """Consensus ridge per 'consensus_ridge' config; unstable steps (>= 2/kappa) give no rows."""
+def _written(df: DataFrame, output: str | None) -> DataFrame:
+    if output:
+        df.write.mode("overwrite").parquet(output)
+    return df
+
+
+def fit_consensus_ridge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Consensus ridge per 'consensus_ridge' config; unstable steps (>= 2/kappa) give no rows.
+
+    A rejected or diverged config is logged with its reason (the message names
+    2/kappa); with ``output`` the model table is also written there as parquet.
+    """
     runs = LinearRuns(spark, folder, load_configs(spark, folder, ["consensus_ridge"]))
     out = []
     for c in runs.configs:
@@ -158,10 +171,11 @@ def fit_consensus_ridge(spark: SparkSession, folder: str) -> DataFrame:
             continue
         try:
             y, shards, _, _ = run_linear(c, sh, False)
-        except (UnstableStep, Diverged):
+        except (UnstableStep, Diverged) as err:
+            log.warning("config %s rejected: %s", c["config_id"], err)
             continue
         out += _model_rows(c["config_id"], shards, y)
-    return spark.createDataFrame(out, MODEL_SCHEMA)
+    return _written(spark.createDataFrame(out, MODEL_SCHEMA), output)
 
 
 def _descent(spark: SparkSession, folder: str, method: str) -> DataFrame:
@@ -173,8 +187,13 @@ def _descent(spark: SparkSession, folder: str, method: str) -> DataFrame:
             continue
         try:
             theta, _, _, iterations = run_linear(c, sh, False)
-        except Diverged:
+        except Diverged as err:
+            log.warning("config %s diverged: %s", c["config_id"], err)
             continue
+        total = sh.total()
+        t = theta[0]
+        sse = max(total.btb - 2.0 * t @ total.xtb + t @ total.gram @ t, 0.0)
+        log.info("config %s: %d steps, squared error %.10g", c["config_id"], iterations, sse)
         out += [(*r, iterations) for r in _theta_rows(c["config_id"], theta[0])]
     return out
 
@@ -196,14 +215,16 @@ def fit_linear_decay_gd(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fit_consensus_logistic(spark: SparkSession, folder: str) -> DataFrame:
-    """Consensus logistic per 'consensus_logistic' config; diverged configs give no rows."""
+def fit_consensus_logistic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Consensus logistic per 'consensus_logistic' config; diverged configs give no rows (logged)."""
     configs = load_configs(spark, folder, ["consensus_logistic"])
     out = []
     for cid, res in run_logistic(spark, folder, configs, False).items():
         if isinstance(res, LogisticRun):
             out += _model_rows(cid, res.shards, res.y)
-    return spark.createDataFrame(out, MODEL_SCHEMA)
+        else:
+            log.warning("config %s failed: %s", cid, res)
+    return _written(spark.createDataFrame(out, MODEL_SCHEMA), output)
 
 
 def fit_logistic_gd(spark: SparkSession, folder: str) -> DataFrame:
