@@ -29,7 +29,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardfit.session import ship_package
+from shardfit.session import reuse, ship_package
 
 COUNT_INDEX = -2
 LABEL_INDEX = -1
@@ -63,12 +63,16 @@ def _key_fields(df: DataFrame, keys: list[str]) -> list[T.StructField]:
 
 
 def moment_partials(
-    df: DataFrame, keys: list[str], features: str = "features", label: str | None = "label", weight: str | None = None
+    df: DataFrame, keys: list[str], features: str = "features", label: str | None = "label", weight: str | None = None,
+    sorted_by_key: bool = False,
 ) -> DataFrame:
     """Per-task partial sums of w v v^T per group (see module docstring); w = 1 without ``weight``.
 
     A weight of -1 retracts a row's earlier contribution, which incremental
-    (streaming) statistics use when a correction replaces a version.
+    (streaming) statistics use when a correction replaces a version. With
+    ``sorted_by_key`` (rows of a task sorted by the keys) a group is emitted as
+    soon as the next group starts, so a task holding many small groups keeps only
+    one open group in memory.
     """
     ship_package(df.sparkSession)
     out_schema = T.StructType(
@@ -79,12 +83,27 @@ def moment_partials(
     cols = keys + [features] + ([label] if label else []) + ([weight] if weight else [])
     with_label = label is not None
 
+    def emit(key, gram, n):
+        d = gram.shape[0]
+        iu, ju = np.triu_indices(d)
+        shift = 1 if with_label else 0
+        ii = np.concatenate([iu - shift, [COUNT_INDEX]]).astype(np.int32)
+        jj = np.concatenate([ju - shift, [COUNT_INDEX]]).astype(np.int32)
+        vv = np.concatenate([gram[iu, ju], [float(n)]])
+        arrays = [pa.array([key[c]] * len(vv), type=_arrow_type(key_types[c])) for c in range(len(keys))]
+        return pa.RecordBatch.from_arrays(arrays + [pa.array(ii), pa.array(jj), pa.array(vv)], names=keys + ["i", "j", "value"])
+
     def kernel(batches):
         acc: dict = {}
         for batch in batches:
             table = pa.Table.from_batches([batch])
             if table.num_rows == 0:
                 continue
+            if sorted_by_key and acc:
+                last = tuple(table.column(k)[0].as_py() for k in keys)
+                for key in [k for k in acc if k != last]:
+                    gram, n = acc.pop(key)
+                    yield emit(key, gram, n)
             lists = table.column(features).combine_chunks()
             labels = table.column(label).to_numpy(zero_copy_only=False) if with_label else None
             weights = table.column(weight).to_numpy(zero_copy_only=False).astype(np.float64) if weight else None
@@ -104,16 +123,7 @@ def moment_partials(
                 else:
                     acc[key] = [gram, count]
         for key, (gram, n) in acc.items():
-            d = gram.shape[0]
-            iu, ju = np.triu_indices(d)
-            shift = 1 if with_label else 0
-            ii = np.concatenate([iu - shift, [COUNT_INDEX]]).astype(np.int32)
-            jj = np.concatenate([ju - shift, [COUNT_INDEX]]).astype(np.int32)
-            vv = np.concatenate([gram[iu, ju], [float(n)]])
-            arrays = [pa.array([key[c]] * len(vv), type=_arrow_type(key_types[c])) for c in range(len(keys))]
-            yield pa.RecordBatch.from_arrays(
-                arrays + [pa.array(ii), pa.array(jj), pa.array(vv)], names=keys + ["i", "j", "value"]
-            )
+            yield emit(key, gram, n)
 
     return df.select(*cols).mapInArrow(kernel, out_schema)
 
@@ -143,6 +153,47 @@ def moments(
     )
 
 
+# Groups with more rows than this are summed inside each task before the shuffle
+# (a hot key then costs no more than any other); smaller groups are shuffled as
+# rows so that each is summed once.
+HEAVY_GROUP_ROWS = 4096
+
+
+def keyed_moments(
+    df: DataFrame, keys: list[str], features: str = "features", label: str | None = "label",
+    heavy_rows: int = HEAVY_GROUP_ROWS,
+) -> DataFrame:
+    """:func:`moments` for many groups of very different sizes, such as business keys.
+
+    With a long tail of small groups, per-task partial sums would emit about
+    p^2 / 2 numbers per group per task, more than the rows themselves. Groups are
+    therefore split by size (one cheap count per group): heavy groups keep the
+    per-task partial sums, light groups (at most ``heavy_rows`` rows each) are
+    hash-partitioned by key, sorted, and summed once each. The result is the same
+    as :func:`moments`.
+    """
+    spark = df.sparkSession
+    df = reuse(df.select(*keys, features, *([label] if label else [])))
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_n"))
+    heavy = sizes.where(F.col("_n") > heavy_rows).select(*keys).withColumn("_heavy", F.lit(True))
+    n_heavy = heavy.count()
+    if n_heavy == 0:
+        light = df
+        parts = []
+    else:
+        from shardfit.sources.tables import BROADCAST_ROW_LIMIT
+
+        marker = F.broadcast(heavy) if n_heavy <= BROADCAST_ROW_LIMIT else heavy
+        flagged = df.join(marker, keys, "left")
+        parts = [moment_partials(flagged.where(F.col("_heavy")), keys, features, label)]
+        light = flagged.where(F.col("_heavy").isNull()).drop("_heavy")
+    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    clustered = light.repartition(n_parts, *keys).sortWithinPartitions(*keys)
+    parts.append(moment_partials(clustered, keys, features, label, sorted_by_key=True))
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return out.groupBy(*keys, "i", "j").agg(F.sum("value").alias("value"))
+
+
 @dataclass
 class Block:
     """Sufficient statistics of one group for least squares."""

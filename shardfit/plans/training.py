@@ -341,7 +341,8 @@ def compare_trainers(spark: SparkSession, folder: str, timings: list | None = No
         else:
             consensus = c["method"].startswith("consensus")
             out += [(*tag, int(t), g, e, ce if consensus else None, "ok") for t, g, e, ce in rows]
-    if timings is not None:
-        for cid, (sec, passes) in sorted(res["timing"].items()):
+    for cid, (sec, passes) in sorted(res["timing"].items()):
+        log.info("config %s: %.3f s end to end, %s data passes", cid, sec, passes)
+        if timings is not None:
             timings.append((cid, sec, passes))
     return spark.createDataFrame(out, COMPARE_SCHEMA)

@@ -83,3 +83,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("shardfit", os.path.relpath(full, root)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder when one is set, so several passes read it once computed.
+
+    Without a checkpoint folder ``df`` is returned unchanged and each pass
+    recomputes it (nothing is cached that would outlive the caller).
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df
