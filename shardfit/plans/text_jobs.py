@@ -9,10 +9,8 @@ the lockstep trainer, one scan per round for all datasets.
 from __future__ import annotations
 
 import math
-import os
 import time
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,15 +65,14 @@ def _text_rows(spark: SparkSession, folder: str, task: str) -> DataFrame:
     return rows.select("line_id", "dataset", "features", "label")
 
 
-def _write_report(output: str | None, dataset: str, header: str, rows: list, elapsed_ms: float) -> None:
+def _write_reports(spark: SparkSession, output: str | None, trace: DataFrame, elapsed: list[tuple]) -> None:
+    """One trace folder per dataset under ``output``/trace and the elapsed milliseconds under ``output``/elapsed."""
     if not output:
         return
-    os.makedirs(output, exist_ok=True)
-    with open(os.path.join(output, f"trace_{dataset}.txt"), "w") as fh:
-        fh.write(f"# {header}\n# iteration\tgradient_norm\terror\tconsensus_error\n")
-        for r in rows:
-            fh.write("\t".join(str(v) for v in r[1:]) + "\n")
-        fh.write(f"# elapsed ms: {elapsed_ms:.0f}\n")
+    trace.write.mode("overwrite").partitionBy("dataset").option("header", True).csv(f"{output.rstrip('/')}/trace")
+    spark.createDataFrame(elapsed, "dataset string, elapsed_ms double").coalesce(1).write.mode("overwrite").option(
+        "header", True
+    ).csv(f"{output.rstrip('/')}/elapsed")
 
 
 def consensus_ridge_benchmark(
@@ -92,6 +89,7 @@ def consensus_ridge_benchmark(
     blocks = collect_blocks(moments(rows, ["dataset", "shard"]), ["dataset", "shard"])
     shared = time.time() - t0
     out = []
+    spent = []
     for ds in sorted({k[0] for k in blocks}):
         t1 = time.time()
         sh = RidgeShards.from_blocks({k[1]: b for k, b in blocks.items() if k[0] == ds})
@@ -105,11 +103,13 @@ def consensus_ridge_benchmark(
             g, e = ridge_trace_metrics(total, rec.y[0])
             trace.append((ds, rec.iteration, g, e, consensus_error(rec.y)))
         elapsed = (shared + time.time() - t1) * 1000.0
-        _write_report(output, ds, f"dataset {ds}, eta {eta}, step {step}, shards {sh.m}", trace, elapsed)
+        spent.append((ds, elapsed))
         if timings is not None:
             timings.append((ds, elapsed))
         out += trace
-    return spark.createDataFrame(out, TRACE4)
+    result = spark.createDataFrame(out, TRACE4)
+    _write_reports(spark, output, result, spent)
+    return result
 
 
 def consensus_logistic_benchmark(
@@ -133,10 +133,10 @@ def consensus_logistic_benchmark(
     out = []
     for ds, res in sorted(results.items()):
         if isinstance(res, LogisticRun):
-            trace = [(ds, int(t), g, e, ce) for t, g, e, ce in res.trace]
-            _write_report(output, ds, f"dataset {ds}, eta {eta}, step {step}, alpha {alpha}", trace, elapsed)
-            out += trace
-    return spark.createDataFrame(out, TRACE4)
+            out += [(ds, int(t), g, e, ce) for t, g, e, ce in res.trace]
+    result = spark.createDataFrame(out, TRACE4)
+    _write_reports(spark, output, result, [(ds, elapsed) for ds in sorted(results)])
+    return result
 
 
 def sharded_descent_step(p: int, n: int) -> tuple[float, int]:
@@ -153,6 +153,7 @@ def sharded_descent_benchmark(
     rows = _text_rows(spark, folder, "regression").withColumn("shard", shard_of("line_id", m))
     blocks = collect_blocks(moments(rows, ["dataset", "shard"]), ["dataset", "shard"])
     out = []
+    spent = []
     for ds in sorted({k[0] for k in blocks}):
         t1 = time.time()
         sh = RidgeShards.from_blocks({k[1]: b for k, b in blocks.items() if k[0] == ds})
@@ -162,10 +163,11 @@ def sharded_descent_benchmark(
             res = linear_descent(total, sh.m * eta, step, iterations, trace=True)
         except Diverged:
             continue
-        trace = [(ds, t, g, e) for t, g, e in res.trace]
-        _write_report(output, ds, f"dataset {ds}, eta {eta}, step {step}", trace, (time.time() - t1) * 1000.0)
-        out += trace
-    return spark.createDataFrame(out, TRACE3)
+        out += [(ds, t, g, e) for t, g, e in res.trace]
+        spent.append((ds, (time.time() - t1) * 1000.0))
+    result = spark.createDataFrame(out, TRACE3)
+    _write_reports(spark, output, result, spent)
+    return result
 
 
 def decay_descent_benchmark(
@@ -191,5 +193,3 @@ def decay_descent_benchmark(
         "feature int, weight double, iterations int, sse double",
     )
 
-
-__all__ = ["np", "decay_descent"]

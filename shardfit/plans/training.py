@@ -346,3 +346,35 @@ def compare_trainers(spark: SparkSession, folder: str, timings: list | None = No
         if timings is not None:
             timings.append((cid, sec, passes))
     return spark.createDataFrame(out, COMPARE_SCHEMA)
+
+
+def consensus_limit_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ridge consensus config: how far the trained models are from their exact limit.
+
+    The limit of m-shard consensus ridge is ridge with penalty m * eta on all rows.
+    Reports kappa, whether the step is stable, the largest gap between the hub
+    model and that limit, and the largest disagreement between shards, all from
+    the one statistics pass the training uses.
+    """
+    from shardfit.functions.linalg import ridge_solve
+    from shardfit.models.consensus_ridge import stability
+
+    runs = LinearRuns(spark, folder, load_configs(spark, folder, ["consensus_ridge"]))
+    out = []
+    for c in runs.configs:
+        sh = runs.shards(c)
+        if sh is None:
+            continue
+        eta, step = float(c["eta"]), float(c["step"])
+        kappa = stability(sh, eta)
+        total = sh.total()
+        limit = ridge_solve(total.gram, total.xtb, sh.m * eta)
+        gap = spread = None
+        if step < 2.0 / kappa:
+            res = consensus_ridge_fit(sh, eta, step, int(c["steps"]))
+            gap = float(np.max(np.abs(res.y[0] - limit)))
+            spread = consensus_error(res.y)
+        out.append((int(c["config_id"]), sh.m, float(kappa), bool(step < 2.0 / kappa), gap, spread))
+    return spark.createDataFrame(
+        out, "config_id int, n_shards int, kappa double, stable boolean, hub_gap double, consensus_error double"
+    )
