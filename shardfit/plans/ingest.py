@@ -6,7 +6,7 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.functions.columns import normalize_key, shard_of
@@ -74,7 +74,8 @@ def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Per binary dataset: label counts over all rows and over its most frequent source key.
 
     Counts per (dataset, key) are aggregated first (partial aggregation, so a hot
-    key costs nothing); picking the top key then ranks only one row per key.
+    key costs nothing); the top key (ties: smallest key) is then found with two
+    more aggregations, so no task has to hold all keys of a dataset.
     """
     rows = obs_src.current_valid(spark, folder, ["obs_id", "dataset", "source_key", "features", "label"], ["binary"])
     per_key = rows.groupBy("dataset", normalize_key("source_key").alias("key")).agg(
@@ -83,13 +84,12 @@ def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     overall = per_key.groupBy("dataset").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive")
     ).withColumn("scope", F.lit("all"))
-    rank = F.row_number().over(Window.partitionBy("dataset").orderBy(F.desc("n_rows"), F.asc("key")))
-    top = (
-        per_key.where(F.col("key").isNotNull())
-        .withColumn("rank", rank)
-        .where(F.col("rank") == 1)
-        .select("dataset", "n_rows", "n_positive", F.lit("top_source").alias("scope"))
-    )
+    keyed = per_key.where(F.col("key").isNotNull())
+    most = keyed.groupBy("dataset").agg(F.max("n_rows").alias("best"))
+    tied = keyed.join(F.broadcast(most), "dataset").where(F.col("n_rows") == F.col("best"))
+    top = tied.groupBy("dataset").agg(
+        F.min_by(F.struct("n_rows", "n_positive"), F.col("key")).alias("t")
+    ).select("dataset", "t.n_rows", "t.n_positive", F.lit("top_source").alias("scope"))
     both = overall.unionByName(top)
     return both.select(
         "dataset",

@@ -142,3 +142,24 @@ def test_logistic_shortcut_matches_every_step(table):
     exact, fast = runs["exact"], runs["fast"]
     assert np.allclose(exact.y, fast.y, rtol=1e-10, atol=1e-12)
     assert np.allclose(np.array(exact.trace), np.array(fast.trace), rtol=1e-9, atol=1e-11)
+
+
+def test_resuming_from_a_save_equals_the_uninterrupted_run(shards):
+    full = fit_consensus_ridge(shards, 1.0, 0.5, 30, keep_history=True)
+    saved = full.history[9]
+    resumed = fit_consensus_ridge(shards, 1.0, 0.5, 30, q0=saved.q, start=10)
+    assert np.array_equal(resumed.y, full.y) and np.array_equal(resumed.q, full.q)
+
+
+def test_resuming_logistic_from_a_save_equals_the_uninterrupted_run(table):
+    rows = _binary(table)
+    states = {}
+
+    def keep(t, y, q):
+        states[t] = (y.copy(), q.copy())
+
+    full = run_lockstep(rows, {"f": consensus_logistic("six", 3, 2, 1.0, 0.9, 8, 0.9, 6, tol=0.0, on_iteration=keep)})["f"]
+    y3, q3 = states[3]
+    resumed = run_lockstep(rows, {"r": consensus_logistic("six", 3, 2, 1.0, 0.9, 8, 0.9, 6, y0=y3, q0=q3, start=4,
+                                                          tol=0.0, shards=[0, 1, 2])})["r"]
+    assert np.allclose(resumed.y, full.y, rtol=0, atol=1e-14)
