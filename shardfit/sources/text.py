@@ -103,3 +103,41 @@ def labeled_lines(df: DataFrame) -> DataFrame:
 def write_labeled_text(lines: DataFrame, path: str) -> None:
     """Write ``line`` grouped into one text folder per ``dataset`` under ``path``."""
     lines.select("dataset", "line").write.mode("overwrite").partitionBy("dataset").text(path)
+
+
+# Reference SQL (DuckDB) for the text loader: tokens, checks in order, and the typed rows.
+CHECKED_LINES_SQL = r"""
+WITH lines AS (
+  SELECT line_id, any_value(file_path) AS file_path, any_value(line_no) AS line_no, any_value(line) AS line,
+         min(received_at) AS received_at
+  FROM sample_lines GROUP BY line_id
+),
+tok AS (
+  SELECT *, split_part(file_path, '/', 2) AS dataset, regexp_extract_all(line, '[^ \t\r]+') AS tokens FROM lines
+),
+chk AS (
+  SELECT t.*, len(t.tokens) AS n_tokens, s.task, s.n_features,
+    list_transform(t.tokens, lambda x: TRY_CAST(x AS DOUBLE)) AS numbers,
+    CASE
+      WHEN list_bool_or(list_transform(t.tokens, lambda x:
+             NOT regexp_full_match(x, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+             AND NOT regexp_full_match(lower(x), '[+-]?(nan|inf|infinity)'))) THEN 'bad_token'
+      WHEN list_bool_or(list_transform(t.tokens, lambda x: isnan(TRY_CAST(x AS DOUBLE)) OR isinf(TRY_CAST(x AS DOUBLE))))
+        THEN 'non_finite'
+      WHEN s.n_features IS NULL OR len(t.tokens) - 1 <> s.n_features THEN 'wrong_width'
+      WHEN s.task = 'binary' AND TRY_CAST(t.tokens[-1] AS DOUBLE) NOT IN (0, 1) THEN 'bad_label'
+    END AS problem
+  FROM tok t LEFT JOIN dataset_specs s USING (dataset)
+  WHERE len(t.tokens) > 0
+)
+"""
+
+LOAD_LABELED_TEXT_SQL = CHECKED_LINES_SQL + """
+SELECT line_id, dataset, file_path, line_no, numbers[1:n_tokens - 1] AS features, numbers[n_tokens] AS label, received_at
+FROM chk WHERE problem IS NULL
+"""
+
+REJECT_LABELED_TEXT_SQL = CHECKED_LINES_SQL + """
+SELECT line_id, file_path, line_no, CAST(n_tokens AS INTEGER) AS n_tokens, problem AS reason FROM chk
+WHERE problem IS NOT NULL
+"""
