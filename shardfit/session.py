@@ -36,11 +36,13 @@ def pin(df: DataFrame) -> DataFrame:
 
     With a shared checkpoint folder the table is written there (reliable
     checkpoint), so losing an executor never re-runs the upstream shuffles and the
-    lineage of every later pass stays one scan long. Without one the table is
-    persisted in memory and on disk, and a lost block is recomputed from lineage.
+    lineage of every later pass stays one scan long; the checkpointed table is
+    also persisted, so passes read cached blocks and a lost block is re-read from
+    the checkpoint. Without a checkpoint folder the table is only persisted, and
+    a lost block is recomputed from lineage.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        df = df.checkpoint(eager=True)
     pinned = df.persist(StorageLevel.MEMORY_AND_DISK)
     pinned.count()
     return pinned
