@@ -41,20 +41,57 @@ def effective_step(config: dict, n_rows: int) -> float:
     return float(config["step"])
 
 
+# Largest common shard count used to serve several layouts of one dataset from one pass.
+MAX_COMMON_SHARDS = 1024
+
+
+def _common_counts(layouts: list[tuple[str, int]]) -> dict[str, int]:
+    """Per dataset, the least common multiple of its shard counts (when small enough)."""
+    from math import lcm
+
+    out: dict[str, int] = {}
+    for ds, m in layouts:
+        out[ds] = lcm(out.get(ds, 1), int(m))
+    return {ds: L for ds, L in out.items() if L <= MAX_COMMON_SHARDS}
+
+
 def shard_statistics(rows: DataFrame, layouts: list[tuple[str, int]]) -> dict:
     """Moment blocks keyed by (dataset, m, shard) for each (dataset, m) layout.
 
-    Rows of a dataset are joined to its layouts (a small broadcast table), so a
-    dataset trained with two shard counts is aggregated once per count in the same
-    pass.
+    A dataset trained with several shard counts is aggregated once, by the key
+    modulo the least common multiple L of its counts; the blocks of any count m
+    dividing L are sums of those finer blocks ((key mod L) mod m = key mod m).
+    Datasets whose L would be too large are joined to their layouts instead (one
+    row copy per layout, still one pass).
     """
     spark = rows.sparkSession
     if not layouts:
         return {}
+    layouts = sorted(set((ds, int(m)) for ds, m in layouts))
+    common = _common_counts(layouts)
+    fine = [(ds, common[ds]) for ds in sorted(common)]
+    rest = [(ds, m) for ds, m in layouts if ds not in common]
     schema = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("m", T.IntegerType())])
-    lay = small(spark.createDataFrame(sorted(set(layouts)), schema))
+    lay = small(spark.createDataFrame(fine + rest, schema))
     keyed = rows.join(lay, "dataset").withColumn("shard", shard_of("obs_id", F.col("m")))
-    return collect_blocks(moments(keyed, ["dataset", "m", "shard"]), ["dataset", "m", "shard"])
+    blocks = collect_blocks(moments(keyed, ["dataset", "m", "shard"]), ["dataset", "m", "shard"])
+    out = {k: b for k, b in blocks.items() if k[0] not in common}
+    for ds, m in layouts:
+        if ds not in common:
+            continue
+        L = common[ds]
+        for (d, mm, r), b in blocks.items():
+            if d != ds or mm != L:
+                continue
+            key = (ds, m, r % m)
+            out[key] = b if key not in out else _add(out[key], b)
+    return out
+
+
+def _add(a, b):
+    from shardfit.operators.moments import Block
+
+    return Block(n=a.n + b.n, gram=a.gram + b.gram, xtb=a.xtb + b.xtb, btb=a.btb + b.btb)
 
 
 def blocks_of(stats: dict, dataset: str, m: int) -> dict:
