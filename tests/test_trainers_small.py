@@ -163,3 +163,25 @@ def test_resuming_logistic_from_a_save_equals_the_uninterrupted_run(table):
     resumed = run_lockstep(rows, {"r": consensus_logistic("six", 3, 2, 1.0, 0.9, 8, 0.9, 6, y0=y3, q0=q3, start=4,
                                                           tol=0.0, shards=[0, 1, 2])})["r"]
     assert np.allclose(resumed.y, full.y, rtol=0, atol=1e-14)
+
+
+def test_closed_form_consensus_over_groups_matches_the_iterates(table, spark):
+    from pyspark.sql import functions as F
+
+    from shardfit.models.consensus_groups import group_means, group_models, offset_coefficients
+
+    keyed = table.withColumn("key", F.pmod("obs_id", F.lit(3)).cast("string")).withColumn("dataset", F.lit("six"))
+    stats = moments(keyed, ["dataset", "key"])
+    means = group_means(stats, "dataset", "key", 1.0)["six"]
+    assert means.n_shards == 3 and means.n_rows == 6
+    for steps, want in [(1, [[0.5, 1], [1, 1], [0.8, 0.5]]),
+                        (3, [[0.735288066, 0.894804527], [0.851714678, 0.890260631], [0.794855967, 0.769804527]])]:
+        beta, w = offset_coefficients(means, 0.5, steps)
+        got = group_models(stats, "dataset", "key", 1.0, {"six": (beta, w, means.p_mean, means.c_mean)}).toPandas()
+        y = got.sort_values(["key", "feature"])["weight"].to_numpy().reshape(3, 2)
+        assert np.allclose(y, want, atol=1e-8)
+    full = fit_consensus_ridge(RidgeShards.from_blocks(
+        {k[1]: b for k, b in collect_blocks(stats, ["dataset", "key"]).items()}), 1.0, 0.5, 60)
+    beta, w = offset_coefficients(means, 0.5, 60)
+    got = group_models(stats, "dataset", "key", 1.0, {"six": (beta, w, means.p_mean, means.c_mean)}).toPandas()
+    assert np.allclose(got.sort_values(["key", "feature"])["weight"].to_numpy().reshape(3, 2), full.y, atol=1e-12)
