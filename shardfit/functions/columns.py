@@ -23,9 +23,9 @@ def shard_of(key: str | Column, m: int | Column) -> Column:
     return F.pmod(col(key), mm.cast("long")).cast("int")
 
 
-def is_finite(c: str | Column) -> Column:
-    x = col(c)
-    return ~F.isnan(x) & (F.abs(x) != F.lit(INF))
+def hashed_shard(key: str | Column, m: int) -> Column:
+    """Logical shard of a key of any type: xxhash64 of the key modulo m, non-negative."""
+    return F.pmod(F.xxhash64(col(key)), F.lit(m).cast("long")).cast("int")
 
 
 def dot(features: str | Column, weights: str | Column) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,16 +102,3 @@ def keyed_rows(spark: SparkSession, folder: str, tasks: list[str]) -> DataFrame:
     """Current valid rows of some task kinds with a normalised, non-null source key."""
     rows = obs_src.current_valid(spark, folder, ["obs_id", "dataset", "source_key", "features", "label"], tasks)
     return rows.withColumn("source_key", normalize_key("source_key")).where(F.col("source_key").isNotNull())
-
-
-def weights_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small result table built on the driver from trained weights."""
-    return spark.createDataFrame(rows, schema)
-
-
-def model_rows(key: tuple, shards: list, y: np.ndarray) -> list[tuple]:
-    out = []
-    for s_idx, shard in enumerate(shards):
-        for f in range(y.shape[1]):
-            out.append((*key, int(shard), f, float(y[s_idx, f])))
-    return out
