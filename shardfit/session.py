@@ -31,27 +31,46 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def pin(df: DataFrame) -> DataFrame:
+# Rows per partition of a pinned table: large enough that a pass over small data
+# is a handful of tasks, small enough (a few hundred MB of features) for one task.
+ROWS_PER_PARTITION = 250_000
+_PARENTS: dict = {}
+
+
+def pin(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Materialise a table that an iterative job scans many times.
 
     With a shared checkpoint folder the table is written there (reliable
     checkpoint), so losing an executor never re-runs the upstream shuffles and the
     lineage of every later pass stays one scan long. Without one the table is
     persisted in memory and on disk, and a lost block is recomputed from lineage.
+    The result is coalesced (no shuffle) to about one partition per
+    ``rows_per_partition`` rows, so every pass runs as few tasks as the data needs
+    whatever the shuffle settings that produced it.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    pinned = df.persist(StorageLevel.MEMORY_AND_DISK)
-    pinned.count()
+        base = df.checkpoint(eager=True)
+        parent = None
+    else:
+        base = df.persist(StorageLevel.MEMORY_AND_DISK)
+        parent = base
+    n = base.count()
+    want = max(1, -(-n // rows_per_partition))
+    pinned = base.coalesce(want) if want < base.rdd.getNumPartitions() else base
+    if parent is not None and pinned is not parent:
+        _PARENTS[id(pinned)] = parent
     return pinned
 
 
 def release(df: DataFrame) -> None:
     """Drop a persisted copy made by :func:`pin` (checkpoint files stay with the session)."""
-    try:
-        df.unpersist()
-    except Exception:
-        pass
+    for target in (df, _PARENTS.pop(id(df), None)):
+        if target is None:
+            continue
+        try:
+            target.unpersist()
+        except Exception:
+            pass
 
 
 _SHIPPED: set = set()
