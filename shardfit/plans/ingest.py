@@ -125,7 +125,7 @@ def approx_distinct_sources(spark: SparkSession, folder: str, rsd: float = 0.01)
     )
 
 
-# Reference SQL (DuckDB) for some of the jobs above.
+# Result SQL (DuckDB) for some of the jobs above.
 ASSIGN_SHARDS_SQL = obs_src.CURRENT_VALID_SQL + """
 SELECT obs_id, dataset, CAST(((obs_id % 8) + 8) % 8 AS INTEGER) AS shard FROM cv
 """

@@ -1,8 +1,7 @@
 """Jobs over delimited text files: loading, rejects, export and the text benchmarks.
 
-The benchmarks follow the original experiment drivers: read labelled text, shard
-rows by ``line_id`` modulo 8, train and report one convergence trace per
-dataset. Least-squares traces come from one aggregation; logistic traces from
+The benchmark jobs read labelled text, shard rows by ``line_id`` modulo 8, train
+and report one convergence trace per dataset. Least-squares traces come from one aggregation; logistic traces from
 the lockstep trainer, one scan per round for all datasets.
 """
 
@@ -31,8 +30,8 @@ from shardfit.session import pin, release
 from shardfit.sources import observations as obs_src
 from shardfit.sources import text
 
-# Step sizes of the original sharded-descent benchmark, one per feature width
-# 10, 20, ..., 100, set for one million rows.
+# Sharded-descent benchmark step sizes, one per feature width 10, 20, ..., 100,
+# set for one million rows.
 SHARDED_DESCENT_STEPS = {
     10: 5e-7, 20: 2.5e-7, 30: 2.5e-7, 40: 1.5e-7, 50: 1e-7,
     60: 1e-7, 70: 1e-7, 80: 9e-8, 90: 8e-8, 100: 7e-8,
@@ -140,7 +139,7 @@ def consensus_logistic_benchmark(
 
 
 def sharded_descent_step(p: int, n: int) -> tuple[float, int]:
-    """The original step for width p, rescaled from a million rows to n, and the iteration count."""
+    """The benchmark step for width p, rescaled from a million rows to n, and the iteration count."""
     width = min(100, max(10, int(math.ceil(p / 10.0)) * 10))
     step = SHARDED_DESCENT_STEPS[width] * 1_000_000 / n
     return step, int(1000 * max(1.0, p / 10.0))
@@ -149,7 +148,7 @@ def sharded_descent_step(p: int, n: int) -> tuple[float, int]:
 def sharded_descent_benchmark(
     spark: SparkSession, folder: str, output: str | None = None, eta: float = ETA, m: int = SHARDS
 ) -> DataFrame:
-    """Eight-shard penalised descent on each regression text dataset with the original steps."""
+    """Eight-shard penalised descent on each regression text dataset with the per-width benchmark steps."""
     rows = _text_rows(spark, folder, "regression").withColumn("shard", shard_of("line_id", m))
     blocks = collect_blocks(moments(rows, ["dataset", "shard"]), ["dataset", "shard"])
     out = []

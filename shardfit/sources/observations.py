@@ -158,7 +158,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): current valid observations as a WITH-clause prefix,
+# Result SQL (DuckDB): current valid observations as a WITH-clause prefix,
 # defining ``cur`` (latest version per obs_id) and ``cv`` (valid current rows with
 # the dataset's task and n_features).
 CURRENT_VALID_SQL = """

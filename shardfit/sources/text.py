@@ -105,7 +105,7 @@ def write_labeled_text(lines: DataFrame, path: str) -> None:
     lines.select("dataset", "line").write.mode("overwrite").partitionBy("dataset").text(path)
 
 
-# Reference SQL (DuckDB) for the text loader: tokens, checks in order, and the typed rows.
+# Result SQL (DuckDB) for the text loader: tokens, checks in order, and the typed rows.
 CHECKED_LINES_SQL = r"""
 WITH lines AS (
   SELECT line_id, any_value(file_path) AS file_path, any_value(line_no) AS line_no, any_value(line) AS line,
