@@ -10,14 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.functions.columns import normalize_key, shard_of
+from shardfit.session import list_folders
 from shardfit.sources import observations as obs_src
 
 SHARDS = 8
 
 
-def ingest_observations_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The current validated observation table keyed by obs_id (latest version wins)."""
-    return obs_src.upsert_current(spark, folder)
+def ingest_observations_upsert(
+    spark: SparkSession, folder: str, output: str | None = None, quarantine_output: str | None = None
+) -> DataFrame:
+    """The current validated observation table keyed by obs_id (latest version wins).
+
+    With ``output`` the table is kept as numbered versions under that folder
+    (``version=000001``, ...): the latest version is merged with the arriving rows
+    and the result is written as the next version, so nothing written before is
+    removed and merging the same rows again gives an equal table. With
+    ``quarantine_output`` the invalid versions and their reasons are written there.
+    """
+    existing = None
+    next_version = 1
+    if output:
+        done = [d for d in list_folders(spark, output) if d.startswith("version=")]
+        if done:
+            existing = spark.read.parquet(f"{output.rstrip('/')}/{done[-1]}")
+            next_version = int(done[-1].split("=")[1]) + 1
+    current = obs_src.upsert_current(spark, folder, existing)
+    if output:
+        target = f"{output.rstrip('/')}/version={next_version:06d}"
+        current.write.mode("errorifexists").parquet(target)
+        current = spark.read.parquet(target)
+    if quarantine_output:
+        obs_src.quarantine(spark, folder).write.mode("errorifexists").parquet(quarantine_output)
+    return current
 
 
 def quarantine_invalid_observations(spark: SparkSession, folder: str) -> DataFrame:

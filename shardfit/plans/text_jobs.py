@@ -68,8 +68,8 @@ def _write_reports(spark: SparkSession, output: str | None, trace: DataFrame, el
     """One trace folder per dataset under ``output``/trace and the elapsed milliseconds under ``output``/elapsed."""
     if not output:
         return
-    trace.write.mode("overwrite").partitionBy("dataset").option("header", True).csv(f"{output.rstrip('/')}/trace")
-    spark.createDataFrame(elapsed, "dataset string, elapsed_ms double").coalesce(1).write.mode("overwrite").option(
+    trace.write.mode("errorifexists").partitionBy("dataset").option("header", True).csv(f"{output.rstrip('/')}/trace")
+    spark.createDataFrame(elapsed, "dataset string, elapsed_ms double").coalesce(1).write.mode("errorifexists").option(
         "header", True
     ).csv(f"{output.rstrip('/')}/elapsed")
 

@@ -153,7 +153,7 @@ def _theta_rows(config_id: int, theta: np.ndarray) -> list[tuple]:
 
 def _written(df: DataFrame, output: str | None) -> DataFrame:
     if output:
-        df.write.mode("overwrite").parquet(output)
+        df.write.mode("errorifexists").parquet(output)
     return df
 
 

@@ -102,7 +102,7 @@ def labeled_lines(df: DataFrame) -> DataFrame:
 
 def write_labeled_text(lines: DataFrame, path: str) -> None:
     """Write ``line`` grouped into one text folder per ``dataset`` under ``path``."""
-    lines.select("dataset", "line").write.mode("overwrite").partitionBy("dataset").text(path)
+    lines.select("dataset", "line").write.mode("errorifexists").partitionBy("dataset").text(path)
 
 
 # Result SQL (DuckDB) for the text loader: tokens, checks in order, and the typed rows.
