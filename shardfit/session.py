@@ -44,9 +44,10 @@ def pin(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFram
     checkpoint), so losing an executor never re-runs the upstream shuffles and the
     lineage of every later pass stays one scan long. Without one the table is
     persisted in memory and on disk, and a lost block is recomputed from lineage.
-    The result is coalesced (no shuffle) to about one partition per
-    ``rows_per_partition`` rows, so every pass runs as few tasks as the data needs
-    whatever the shuffle settings that produced it.
+    The result is coalesced (no shuffle) to one partition per
+    ``rows_per_partition`` rows but no fewer than the cluster's cores, so every
+    pass runs as many tasks as the data and the cluster can use, whatever the
+    shuffle settings that produced it.
     """
     if checkpoint_dir(df.sparkSession):
         base = df.checkpoint(eager=True)
@@ -55,8 +56,9 @@ def pin(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFram
         base = df.persist(StorageLevel.MEMORY_AND_DISK)
         parent = base
     n = base.count()
-    want = max(1, -(-n // rows_per_partition))
-    pinned = base.coalesce(want) if want < base.rdd.getNumPartitions() else base
+    current = base.rdd.getNumPartitions()
+    want = max(1, -(-n // rows_per_partition), min(current, df.sparkSession.sparkContext.defaultParallelism))
+    pinned = base.coalesce(want) if want < current else base
     if parent is not None and pinned is not parent:
         _PARENTS[id(pinned)] = parent
     return pinned
