@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.llm.components import connected_components
@@ -101,6 +101,11 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root = lower
 
 
+def text_checksums(text: str) -> list[Column]:
+    """Two checksums that together name a text."""
+    return [F.xxhash64(text).alias("text_hash"), F.crc32(F.col(text).cast("binary")).alias("text_crc")]
+
+
 def signatures(docs: DataFrame, width: int) -> DataFrame:
     """Set size, a 128-bit name of the set, and the band hashes of each document (null if it has no words)."""
 
@@ -174,12 +179,13 @@ def _confirmed(docs: DataFrame, families: DataFrame, width: int, percent: int) -
     return members.select("bin", "pair", "node").join(texts, "node").groupBy("bin").applyInArrow(compare, "node long, root long")
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, keep: list[str] | None = None) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents (``doc_id``, ``text``) whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Words stand between ASCII white space, with A-Z in lower case. Returns
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that can
-    be reached over links) and ``first_copy``, true for one row of each group.
+    be reached over links), ``first_copy``, true for one row of each group, and
+    two checksums of the text, ``text_hash`` and ``text_crc``.
     Texts that are null or have no words are linked with nothing. Repeated rows
     are copies of each other, and one of them is the first. Null ids count last.
     Other columns are ignored; an empty table gives no rows.
@@ -192,7 +198,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ke
     ship_package(spark)
     work = Workspace(spark)
     text = F.col("text").cast("binary")
-    docs = docs.select(F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("text_hash"), F.crc32(text).alias("text_crc"), text.alias("text"))
+    docs = docs.select(F.col("doc_id").alias("row_id"), *text_checksums("text"), text.alias("text"))
     signed = work.save(signatures(docs, width))
 
     row = F.struct("row_id", "text_hash", "text_crc", "n_shingles", "bands")
@@ -204,8 +210,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ke
     roots = connected_components(work, work.save(_confirmed(docs, families, width, percent)))
 
     groups = nodes.select("set_name", "node").join(roots, "node", "left").select(F.col("set_name").alias("name"), F.coalesce("root", "node").alias("group"))
-    rows = signed.select("row_id", "n_shingles", "set_name", F.monotonically_increasing_id().alias("place"))
-    rows = work.save(rows.join(groups, F.col("set_name") == F.col("name"), "left").select("row_id", "n_shingles", "group", "place"))
+    rows = signed.select("row_id", "text_hash", "text_crc", "n_shingles", "set_name", F.monotonically_increasing_id().alias("place"))
+    rows = work.save(rows.join(groups, F.col("set_name") == F.col("name"), "left").drop("set_name", "name"))
     order = F.struct(F.col("row_id").isNull(), F.col("row_id"), F.col("place"))
     firsts = rows.where("group IS NOT NULL").groupBy("group").agg(F.min(order).alias("first"))
     firsts = firsts.select("group", F.col("first.row_id").alias("component_id"), F.col("first.place").alias("first_place"))
@@ -215,9 +221,24 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ke
         "n_shingles",
         F.when(F.col("group").isNull(), F.col("row_id")).otherwise(F.col("component_id")).alias("component_id"),
         (F.col("group").isNull() | (F.col("place") == F.col("first_place"))).alias("first_copy"),
+        "text_hash",
+        "text_crc",
     )
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One document of every group that :func:`near_duplicate_groups` finds, with all columns of ``docs``.
+
+    It is the one with the smallest ``doc_id``. Documents without words stay.
+    Rows that repeat an id and its text are one document.
+    """
+    kept = near_duplicate_groups(docs, width, percent).where("first_copy").select(F.col("doc_id").alias("kept_id"), "text_hash", "text_crc").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"), *[c.alias(f"own_{i}") for i, c in enumerate(text_checksums("text"))])
+    same = "own_id <=> kept_id AND own_0 = text_hash AND own_1 <=> text_crc"
+    found = rows.join(kept, F.expr(same), "left_semi")
+    return found.dropDuplicates(["own_id", "own_0", "own_1"]).select("doc.*")
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, at a similarity of 0.85 on three-word shingles."""
     groups = near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"), width=3, percent=85)
