@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.llm.components import connected_components
+from shardfit.llm.membership import flag_likely
 from shardfit.llm.storage import Workspace
+from shardfit.llm.words import mixed, word_hashes
 from shardfit.session import ship_package
 
 # Two collections of BANDS hashes, each over ROWS minhashes. A table key joins one hash of either, which
@@ -22,36 +24,19 @@ ROWS = 4
 # What one task compares at once.
 BLOCK_SHINGLES = 1_000_000
 BLOCK_DOCUMENTS = 1000
-CACHED_WORDS = 400_000
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_MIX2 = np.uint64(0xC2B2AE3D27D4EB4F)
-
-
-class _WordHashes(dict):
-    """64-bit hashes of words; common ones are kept."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(self) < CACHED_WORDS and len(word) < 100:
-            self[word] = value
-        return value
-
-
-_WORDS = _WordHashes()
 
 
 def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     """Sorted hashes of the distinct ``width``-word shingles; a shorter text is one shingle, one without words has none."""
-    words = (text or b"").lower().split()
-    if len(words) < width:
-        return np.array([xxhash.xxh3_64_intdigest(b" ".join(words), seed=1)] if words else [], np.uint64)
-    hashes = np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
-    count = len(words) - width + 1
-    mixed = hashes[:count]
+    hashes, _ = word_hashes((text or b"").lower())
+    if len(hashes) < width:
+        name = xxhash.xxh3_64_intdigest(hashes.tobytes())
+        return np.array([name] if len(hashes) else [], np.uint64)
+    count = len(hashes) - width + 1
+    shingles = hashes[:count]
     for place in range(1, width):
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * _MIX + hashes[place : place + count]
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX2
-    return np.unique(mixed ^ (mixed >> np.uint64(32)))
+        shingles = mixed(shingles) + hashes[place : place + count]
+    return np.unique(mixed(shingles))
 
 
 @cache
@@ -66,11 +51,10 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
     for start in range(0, len(shingles), 4096):
         np.minimum(lowest, (shingles[start : start + 4096] * _multipliers()).min(axis=1), out=lowest)
     rows = lowest.reshape(2 * BANDS, ROWS)
-    mixed = np.arange(2 * BANDS, dtype=np.uint64)
+    hashes = np.arange(2 * BANDS, dtype=np.uint64)
     for place in range(ROWS):
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * _MIX + rows[:, place]
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX2
-    return (mixed ^ (mixed >> np.uint64(32))).view(np.int64)
+        hashes = mixed(hashes) + rows[:, place]
+    return mixed(hashes).view(np.int64)
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -131,7 +115,8 @@ def _candidates(work: Workspace, nodes: DataFrame) -> DataFrame:
 
     def meeting(keys: DataFrame) -> DataFrame:
         groups = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-        return keys.join(groups.select("key", "first"), "key")
+        groups = work.save(groups.select("key", "first"))
+        return flag_likely(keys, F.col("key"), groups, F.col("key")).where("likely").drop("likely").join(groups, "key")
 
     # Only documents that meet another in both collections can meet one in a table.
     for half in (0, BANDS):
@@ -162,7 +147,8 @@ def _confirmed(docs: DataFrame, families: DataFrame, width: int, percent: int) -
     keys = ["row_id", "text_hash", "text_crc"]
     wanted = families.select("node", *[F.col(k).alias(f"own_{k}") for k in keys])
     same = " AND ".join(f"{k} <=> own_{k}" for k in keys)
-    texts = docs.join(wanted, F.expr(same)).select("node", "text").dropDuplicates(["node"])
+    likely = flag_likely(docs, F.col("text_hash"), families, F.col("text_hash")).where("likely")
+    texts = likely.join(wanted, F.expr(same)).select("node", "text").dropDuplicates(["node"])
 
     def compare(group: pa.Table) -> pa.Table:
         pairs, nodes = group["pair"].to_numpy(), group["node"].to_numpy()

@@ -30,7 +30,7 @@ class Workspace:
         """``df`` written as Parquet; returns the stored table."""
         self._made += 1
         path = f"{self.folder}/{self._made:04d}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
         stored._stored_at = path
         return stored
