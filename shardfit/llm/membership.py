@@ -10,12 +10,12 @@ BITS = 1 << 26
 
 
 def flag_likely(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column) -> DataFrame:
-    """``rows`` with a column ``likely``: false only if no row of ``wanted`` has the same key (a long).
+    """``rows`` with a column ``likely``: false only if no row of ``wanted`` has the same key.
 
     The more keys are wanted, the more others are flagged too; a join has the last word.
     """
-    bit = F.pmod(key, F.lit(BITS))
-    bitmap = wanted.select(F.pmod(wanted_key, F.lit(BITS)).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("likely_row"))
+    bit = F.pmod(F.xxhash64(key), F.lit(BITS))
+    bitmap = wanted.select(F.pmod(F.xxhash64(wanted_key), F.lit(BITS)).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("likely_row"))
     bitmap = bitmap.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("likely_bits"))
     place = F.bitmap_bit_position("likely_bit")
     byte = F.conv(F.hex(F.substring("likely_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
