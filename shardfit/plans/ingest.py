@@ -10,38 +10,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.functions.columns import normalize_key, shard_of
-from shardfit.session import list_folders
+from shardfit.session import is_written, list_folders, pin, release
 from shardfit.sources import observations as obs_src
 
 SHARDS = 8
 
 
+def _keep_version(table: DataFrame, folder: str) -> DataFrame:
+    """Store ``table`` as the next ``version=`` of ``folder``, unless the newest one has the same rows; returns what is stored.
+
+    Versions whose write never finished don't count, and none is ever replaced.
+    """
+    spark, folder = table.sparkSession, folder.rstrip("/")
+    names = [d for d in list_folders(spark, folder) if d.startswith("version=")]
+    done = [d for d in names if is_written(spark, f"{folder}/{d}")]
+    if done:
+        newest = spark.read.schema(table.schema).parquet(f"{folder}/{done[-1]}")
+        hashes = F.xxhash64("obs_id", "ingest_time", "reason").cast("decimal(20,0)")
+        if newest.agg(F.count("*"), F.sum(hashes)).first() == table.agg(F.count("*"), F.sum(hashes)).first():
+            return newest
+    number = int(names[-1].split("=")[1]) + 1 if names else 1
+    target = f"{folder}/version={number:06d}"
+    table.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(table.schema).parquet(target)
+
+
 def ingest_observations_upsert(
     spark: SparkSession, folder: str, output: str | None = None, quarantine_output: str | None = None
 ) -> DataFrame:
     """The current validated observation table keyed by obs_id (latest version wins).
 
-    With ``output`` the table is kept as numbered versions under that folder
-    (``version=000001``, ...): the latest version is merged with the arriving rows
-    and the result is written as the next version, so nothing written before is
-    removed and merging the same rows again gives an equal table. With
-    ``quarantine_output`` the invalid versions and their reasons are written there.
+    With ``output`` the current version of every obs_id is kept there in numbered
+    versions of the table (``version=000001``, ...); ``reason`` says which rows are
+    invalid. The newest version is merged with the arriving rows. With
+    ``quarantine_output`` the invalid current rows are kept apart in the same way.
+    Merging rows that are already in writes nothing.
     """
+    if not output and not quarantine_output:
+        return obs_src.upsert_current(spark, folder)
     existing = None
-    next_version = 1
-    if output:
-        done = [d for d in list_folders(spark, output) if d.startswith("version=")]
-        if done:
-            existing = spark.read.parquet(f"{output.rstrip('/')}/{done[-1]}")
-            next_version = int(done[-1].split("=")[1]) + 1
-    current = obs_src.upsert_current(spark, folder, existing)
     if output:
-        target = f"{output.rstrip('/')}/version={next_version:06d}"
-        current.write.mode("errorifexists").parquet(target)
-        current = spark.read.parquet(target)
+        done = [d for d in list_folders(spark, output) if d.startswith("version=") and is_written(spark, f"{output.rstrip('/')}/{d}")]
+        existing = spark.read.parquet(f"{output.rstrip('/')}/{done[-1]}") if done else None
+    merged = pin(obs_src.merge_current(spark, folder, existing))
+    current = _keep_version(merged, output) if output else merged
     if quarantine_output:
-        obs_src.quarantine(spark, folder).write.mode("errorifexists").parquet(quarantine_output)
-    return current
+        _keep_version(merged.where(F.col("reason").isNotNull()), quarantine_output)
+    if output:
+        release(merged)
+    return current.where(F.col("reason").isNull()).drop("reason")
 
 
 def quarantine_invalid_observations(spark: SparkSession, folder: str) -> DataFrame:

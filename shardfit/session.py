@@ -126,3 +126,9 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(target):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(target) if st.isDirectory())
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether the write of the table in ``path`` came to its end."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

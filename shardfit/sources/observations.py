@@ -77,20 +77,26 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def upsert_current(spark: SparkSession, folder: str, existing: DataFrame | None = None) -> DataFrame:
-    """Merge arriving observations into the current validated table keyed by obs_id.
+CURRENT_COLUMNS = ["obs_id", "dataset", "source_key", "event_time", "ingest_time", "features", "label"]
+
+
+def merge_current(spark: SparkSession, folder: str, existing: DataFrame | None = None) -> DataFrame:
+    """The current version of every obs_id, and in ``reason`` why it is invalid (null if it is not).
 
-    ``existing`` is an earlier result of this function (or None). A later
-    ingest_time replaces the stored version; merging the same input twice changes
-    nothing, because the latest version of each obs_id wins either way and ties
-    are exact copies. Invalid current versions remove the obs_id (see
-    :func:`quarantine` for their reasons).
+    ``existing`` is an earlier result of this function. A later ingest_time
+    replaces the stored version, and ties are exact copies, so merging the same
+    input twice changes nothing. Invalid versions stay in the table: without them
+    an older copy that is sent again would pass for the current one.
     """
-    cols = ["obs_id", "dataset", "source_key", "event_time", "ingest_time", "features", "label"]
-    arriving = read_observations(spark, folder, cols).withColumn("source_key", normalize_key("source_key"))
-    merged = arriving if existing is None else existing.select(*cols).unionByName(arriving)
-    rows = valid(current(merged), dataset_specs(spark, folder))
-    return rows.select(*cols)
+    arriving = read_observations(spark, folder, CURRENT_COLUMNS).withColumn("source_key", normalize_key("source_key"))
+    merged = arriving if existing is None else existing.select(*CURRENT_COLUMNS).unionByName(arriving)
+    checked = with_problem(current(merged), dataset_specs(spark, folder))
+    return checked.select(*CURRENT_COLUMNS, F.col("problem").alias("reason"))
+
+
+def upsert_current(spark: SparkSession, folder: str, existing: DataFrame | None = None) -> DataFrame:
+    """The valid rows of :func:`merge_current`; an obs_id whose current version is invalid has none."""
+    return merge_current(spark, folder, existing).where(F.col("reason").isNull()).drop("reason")
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
