@@ -33,9 +33,6 @@ from shardfit.session import reuse, ship_package
 
 COUNT_INDEX = -2
 LABEL_INDEX = -1
-# Largest number of statistics rows brought to the driver. It bounds groups x p^2,
-# never rows of data.
-MAX_STATS_ROWS = 20_000_000
 
 
 def _group_indices(table: pa.Table, keys: list[str]) -> dict:
@@ -211,13 +208,15 @@ class Block:
 def collect_blocks(stats: DataFrame, keys: list[str]) -> dict[tuple, Block]:
     """Bring the (small) statistics table to the driver as one Block per group.
 
-    The table holds groups x (p + 1)(p + 2) / 2 rows whatever the data size; the
-    bound is still checked so that a mistaken grouping fails clearly.
+    The table holds groups x (p + 1)(p + 2) / 2 cells whatever the data size. They
+    travel as one packed row per group.
     """
-    pdf = stats.limit(MAX_STATS_ROWS + 1).toPandas()
-    if len(pdf) > MAX_STATS_ROWS:
-        raise ValueError(f"statistics table exceeds {MAX_STATS_ROWS} rows; too many groups or features")
-    return frame_to_blocks(pdf, keys)
+    packed = stats.groupBy(*keys).agg(*[F.collect_list(c).alias(f"{c}_values") for c in ("i", "j", "value")]).toArrow()
+    blocks: dict[tuple, Block] = {}
+    for row, values in enumerate(packed.select(keys).to_pylist()):
+        cells = {c: packed[f"{c}_values"][row].values.to_numpy() for c in ("i", "j", "value")}
+        blocks |= frame_to_blocks(pd.DataFrame(cells).assign(**{k: [values[k]] * len(cells["i"]) for k in keys}), keys)
+    return blocks
 
 
 def frame_to_blocks(pdf: pd.DataFrame, keys: list[str]) -> dict[tuple, Block]:
