@@ -6,17 +6,15 @@ per pass and receive its statistics; :func:`run_lockstep` advances any number of
 trainers together so that one Spark job serves all of them (one scan per round
 of steps, however many configurations are trained).
 
-Convergence shortcut: a damped Newton step of size alpha shrinks the distance to
-the shard optimum by the factor (1 - alpha). Once a step changes no weight by
-more than ``tol`` relative to the weights (1e-12 by default), the remaining inner
-steps cannot move the weights by more than that amount, so the inner loop ends
-early; once a whole outer iteration changes neither weights nor offsets by more
-than ``tol``, the state is a fixed point and the remaining iterations, which
-would repeat it, are filled in without passes. ``tol = 0`` disables both.
+Every step of a configuration runs. A caller that passes ``tol`` above zero
+lets training end early: inner steps stop once one changes no weight by more than
+``tol`` relative to the weights, and a state that a whole iteration leaves
+unchanged to that measure is repeated for the remaining iterations.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,7 +23,8 @@ from shardfit.functions.linalg import center
 from shardfit.models.consensus_ridge import Diverged
 from shardfit.operators.logistic import Request, run_pass
 
-TOL = 1e-12
+# Latest passes of a trainer whose statistics are kept.
+KNOWN_PASSES = 8
 
 
 @dataclass
@@ -38,6 +37,7 @@ class LogisticRun:
     iterations: int = 0
     trace: list = field(default_factory=list)  # (iteration, gradient_norm, error, consensus_error)
     passes: int = 0
+    seconds: float = 0.0
     error: str | None = None
 
 
@@ -87,7 +87,7 @@ def discover_shards(dataset: str, m: int, p: int):
     return present, int(stats.n.sum())
 
 
-def shard_newton(dataset, m, p, eta, alpha, inner_steps, tol=TOL):
+def shard_newton(dataset, m, p, eta, alpha, inner_steps, tol=0.0):
     """Independent per-shard penalised logistic fits by K damped Newton steps from zero."""
     run = LogisticRun()
     shards, _ = yield from discover_shards(dataset, m, p)
@@ -100,10 +100,10 @@ def shard_newton(dataset, m, p, eta, alpha, inner_steps, tol=TOL):
 
 
 def consensus_logistic(
-    dataset, m, p, eta, step, steps, alpha, inner_steps, y0=None, q0=None, start=0, trace=False, tol=TOL,
+    dataset, m, p, eta, step, steps, alpha, inner_steps, y0=None, q0=None, start=0, trace=False, tol=0.0,
     shards=None, on_iteration=None,
 ):
-    """Consensus logistic regression; see the module docstring for the shortcut.
+    """Consensus logistic regression; see the module docstring for ``tol``.
 
     Each outer iteration runs ``inner_steps`` damped Newton steps per shard from the
     current models (warm start) with the current offsets, then moves the offsets by
@@ -187,37 +187,46 @@ def logistic_ascent(dataset, p, eta, step, steps, penalty_sign=-1, step_per_row=
     return run
 
 
+def _answers(trainer, statistics, known: dict):
+    """The trainer's next request whose statistics aren't ``known``; StopIteration if it ends before.
+
+    A converged trainer asks for the same models again and again. The same models
+    over the same rows give the same sums, so these steps need no new pass.
+    """
+    while True:
+        request = trainer.send(statistics)
+        key = tuple(v.tobytes() if isinstance(v, np.ndarray) else v for v in vars(request).values())
+        if key not in known:
+            return key, request
+        statistics = known[key]
+
+
 def run_lockstep(rows, trainers: dict, key_col: str = "obs_id") -> dict:
     """Advance every trainer generator together, one Spark pass per round.
 
     ``trainers`` maps a name to a generator. Returns name -> LogisticRun (or the
-    exception that stopped it).
+    exception that stopped it), with the run's own passes and the seconds until it ended.
     """
     results: dict = {}
-    pending: dict = {}
-    for name, gen in trainers.items():
-        try:
-            pending[name] = (gen, gen.send(None))
-        except StopIteration as done:
-            results[name] = done.value
-        except (Diverged, np.linalg.LinAlgError) as err:
-            results[name] = err
-    passes = 0
-    while pending:
-        names = list(pending)
-        outputs = run_pass(rows, [pending[n][1] for n in names], key_col)
-        passes += 1
-        for name, out in zip(names, outputs):
-            gen = pending[name][0]
+    waiting = {name: None for name in trainers}
+    known: dict = {name: {} for name in trainers}
+    begun, passes = time.time(), 0
+    while waiting:
+        requests = {}
+        for name, statistics in waiting.items():
             try:
-                pending[name] = (gen, gen.send(out))
+                requests[name] = _answers(trainers[name], statistics, known[name])
             except StopIteration as done:
                 results[name] = done.value
-                del pending[name]
+                done.value.passes, done.value.seconds = passes, time.time() - begun
             except (Diverged, np.linalg.LinAlgError) as err:
                 results[name] = err
-                del pending[name]
-    for value in results.values():
-        if isinstance(value, LogisticRun):
-            value.passes = passes
+        waiting = {}
+        if requests:
+            passes += 1
+            waiting = dict(zip(requests, run_pass(rows, [request for _, request in requests.values()], key_col)))
+        for name, statistics in waiting.items():
+            known[name][requests[name][0]] = statistics
+            if len(known[name]) > KNOWN_PASSES:
+                del known[name][next(iter(known[name]))]
     return results

@@ -113,14 +113,14 @@ def run_linear(cfg: dict, sh: RidgeShards, trace: bool):
     return res.theta[None, :], [0], [(t, g, e, None) for t, g, e in res.trace], res.iterations
 
 
-def logistic_trainers(configs: list[dict], widths: dict, trace: bool) -> dict:
+def logistic_trainers(configs: list[dict], widths: dict, trace: bool, tol: float = 0.0) -> dict:
     trainers = {}
     for c in configs:
         p = widths[c["dataset"]]
         if c["method"] == "consensus_logistic":
             trainers[c["config_id"]] = consensus_logistic(
                 c["dataset"], int(c["shards"]), p, float(c["eta"]), float(c["step"]), int(c["steps"]),
-                float(c["alpha"]), int(c["inner_steps"]), trace=trace,
+                float(c["alpha"]), int(c["inner_steps"]), trace=trace, tol=tol,
             )
         elif c["method"] == "logistic_gd":
             trainers[c["config_id"]] = logistic_ascent(
@@ -131,14 +131,14 @@ def logistic_trainers(configs: list[dict], widths: dict, trace: bool) -> dict:
     return trainers
 
 
-def run_logistic(spark: SparkSession, folder: str, configs: list[dict], trace: bool) -> dict:
+def run_logistic(spark: SparkSession, folder: str, configs: list[dict], trace: bool, tol: float = 0.0) -> dict:
     configs = [c for c in configs if c["method"] in LOGISTIC]
     if not configs:
         return {}
     widths = dataset_widths(spark, folder)
     rows = pin(training_rows(spark, folder, sorted({c["dataset"] for c in configs})))
     try:
-        return run_lockstep(rows, logistic_trainers(configs, widths, trace))
+        return run_lockstep(rows, logistic_trainers(configs, widths, trace, tol))
     finally:
         release(rows)
 
@@ -215,11 +215,14 @@ def fit_linear_decay_gd(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fit_consensus_logistic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Consensus logistic per 'consensus_logistic' config; diverged configs give no rows (logged)."""
+def fit_consensus_logistic(spark: SparkSession, folder: str, output: str | None = None, tol: float = 0.0) -> DataFrame:
+    """Consensus logistic per 'consensus_logistic' config; diverged configs give no rows (logged).
+
+    With ``tol`` above zero, training ends once it changes weights by no more than that share.
+    """
     configs = load_configs(spark, folder, ["consensus_logistic"])
     out = []
-    for cid, res in run_logistic(spark, folder, configs, False).items():
+    for cid, res in run_logistic(spark, folder, configs, False, tol).items():
         if isinstance(res, LogisticRun):
             out += _model_rows(cid, res.shards, res.y)
         else:
@@ -283,10 +286,10 @@ def _traces(spark: SparkSession, folder: str, methods: list[str]) -> tuple[list[
         except (UnstableStep, Diverged) as err:
             out[c["config_id"]] = err
         timing[c["config_id"]] = (shared + time.time() - t0, 1)
-    t0 = time.time()
     for cid, res in run_logistic(spark, folder, configs, True).items():
         out[cid] = res.trace if isinstance(res, LogisticRun) else res
-        timing[cid] = (time.time() - t0, res.passes if isinstance(res, LogisticRun) else None)
+        if isinstance(res, LogisticRun):
+            timing[cid] = (res.seconds, res.passes)
     return configs, {"traces": out, "timing": timing}
 
 
@@ -316,12 +319,13 @@ COMPARE_SCHEMA = (
 )
 
 
-def compare_trainers(spark: SparkSession, folder: str, timings: list | None = None) -> DataFrame:
+def compare_trainers(spark: SparkSession, folder: str, timings: list | None = None, output: str | None = None) -> DataFrame:
     """Every configuration trained, all traces in one table tagged with their settings.
 
     A config rejected as unstable or whose weights became non-finite gives one row
     with status 'unstable' or 'diverged' and null metrics. ``timings``, when a list
-    is given, receives (config_id, seconds, data passes) per run.
+    is given, receives (config_id, seconds, data passes) per run. ``output`` is a new
+    folder for both tables, ``traces`` and ``runs``.
     """
     configs, res = _traces(spark, folder, ALL_METHODS)
     widths = dataset_widths(spark, folder)
@@ -345,7 +349,12 @@ def compare_trainers(spark: SparkSession, folder: str, timings: list | None = No
         log.info("config %s: %.3f s end to end, %s data passes", cid, sec, passes)
         if timings is not None:
             timings.append((cid, sec, passes))
-    return spark.createDataFrame(out, COMPARE_SCHEMA)
+    table = spark.createDataFrame(out, COMPARE_SCHEMA)
+    if output:
+        table.write.parquet(f"{output}/traces")
+        runs = [(int(cid), float(sec), passes) for cid, (sec, passes) in sorted(res["timing"].items())]
+        spark.createDataFrame(runs, "config_id int, seconds double, passes int").write.parquet(f"{output}/runs")
+    return table
 
 
 def consensus_limit_gap(spark: SparkSession, folder: str) -> DataFrame:

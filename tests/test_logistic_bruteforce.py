@@ -35,7 +35,7 @@ def test_fit_consensus_logistic_matches_every_step_numpy(spark, data_root):
     from shardfit.plans.common import load_configs
 
     folder = os.path.join(data_root, "sf0.01")
-    got = training.fit_consensus_logistic(spark, folder).toPandas()
+    got = training.fit_consensus_logistic(spark, folder, tol=1e-12).toPandas()
     rows = obs_src.current_valid(spark, folder, tasks=["binary"]).toPandas()
     for c in load_configs(spark, folder, ["consensus_logistic"]):
         g = rows[rows.dataset == c["dataset"]]

@@ -127,7 +127,7 @@ def test_logistic_ascent(table, sign, want):
 
 def test_consensus_logistic_limit(table):
     rows = _binary(table)
-    res = run_lockstep(rows, {"c": consensus_logistic("six", 3, 2, 1.0, 0.9, 200, 0.9, 25, trace=True)})["c"]
+    res = run_lockstep(rows, {"c": consensus_logistic("six", 3, 2, 1.0, 0.9, 200, 0.9, 25, trace=True, tol=1e-12)})["c"]
     assert np.allclose(res.y, [[0.193979272, 0.142986708]] * 3, atol=1e-7)
     assert np.isclose(res.trace[-1][2], -3.767879327, atol=1e-7)
     assert len(res.trace) == 200 and [r[0] for r in res.trace] == list(range(200))
@@ -137,7 +137,7 @@ def test_logistic_shortcut_matches_every_step(table):
     rows = _binary(table)
     runs = run_lockstep(rows, {
         "exact": consensus_logistic("six", 3, 2, 1.0, 0.9, 12, 0.9, 25, trace=True, tol=0.0),
-        "fast": consensus_logistic("six", 3, 2, 1.0, 0.9, 12, 0.9, 25, trace=True),
+        "fast": consensus_logistic("six", 3, 2, 1.0, 0.9, 12, 0.9, 25, trace=True, tol=1e-12),
     })
     exact, fast = runs["exact"], runs["fast"]
     assert np.allclose(exact.y, fast.y, rtol=1e-10, atol=1e-12)
