@@ -31,8 +31,6 @@ MAX_REPEATED_PERCENT = 50
 MAX_CHARACTER_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.3
 MIN_WORDS_FOR_WORD_DISTANCE = 100
-# A language with fewer documents is judged by the reference of all languages together.
-MIN_REFERENCE_DOCUMENTS = 50
 
 _FACTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, characters array<double>, common array<double>"
 
@@ -104,10 +102,10 @@ def _describe_all(texts: pa.Array) -> pa.Array:
 
 
 def shannon_distance(p: str, q: str) -> Column:
-    """Jensen-Shannon distance (0 to 1) between two arrays of shares."""
+    """Jensen-Shannon distance (0 to 1) between two arrays of shares; null if ``q`` is null."""
     part = "IF({x} > 0, {x} * log2(2 * {x} / (x + y)), 0D)"
     terms = f"zip_with({p}, {q}, (x, y) -> {part.format(x='x')} + {part.format(x='y')})"
-    return F.expr(f"sqrt(greatest(0D, aggregate({terms}, 0D, (sum, x) -> sum + x) / 2))")
+    return F.expr(f"IF({q} IS NULL, NULL, sqrt(greatest(0D, aggregate({terms}, 0D, (sum, x) -> sum + x) / 2)))")
 
 
 def judge_divergence(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -119,8 +117,10 @@ def judge_divergence(docs: DataFrame, keep: list[str] | None = None) -> DataFram
     Returns ``doc`` (the columns in ``keep``, or all), the counts of the base
     rules, ``base_failed``, ``character_distance``, ``word_distance`` and
     ``kept``. A null text has no words and so fails the base rules. Documents
-    without a language are a language of their own, and small languages use the
-    reference of all. Repeated rows are judged alike; an empty table gives no rows.
+    without a language are a language of their own. Every language has its own
+    reference, however few its documents, since the usual text of another says
+    nothing about them; both distances are null where no document of the language
+    passes the base rules. Repeated rows are judged alike; an empty table gives no rows.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -135,16 +135,8 @@ def judge_divergence(docs: DataFrame, keep: list[str] | None = None) -> DataFram
     sums = [F.sum(F.get(name, F.lit(i))).alias(f"{name}_{i}") for name, width in widths.items() for i in range(width)]
     sums = facts.where("NOT base_failed").groupBy("tongue").agg(F.count("*").alias("n"), *sums)
     means = [F.array(*[F.col(f"{name}_{i}") / F.col("n") for i in range(width)]).alias(f"usual_{name}") for name, width in widths.items()]
-    own = work.save(sums)
-    total = own.agg(*[F.sum(c).alias(c) for c in own.columns if c != "tongue"]).select(*means)
-    own = own.where(F.col("n") >= MIN_REFERENCE_DOCUMENTS).select(F.col("tongue").alias("known"), F.lit(True).alias("has_own"), *means)
-    # One row of fixed width, null when no document passes the base rules.
-    overall = total.first()
-
-    judged = facts.join(work.save(own), F.expr("tongue <=> known"), "left")
-    for name in widths:
-        fallback = F.array(*[F.lit(x) for x in overall[f"usual_{name}"]]) if overall[f"usual_{name}"][0] is not None else F.col(name)
-        judged = judged.withColumn(f"usual_{name}", F.when(F.col("has_own"), F.col(f"usual_{name}")).otherwise(fallback))
+    own = work.save(sums.select(F.col("tongue").alias("known"), *means))
+    judged = facts.join(own, F.expr("tongue <=> known"), "left")
     judged = judged.withColumns(
         {
             "character_distance": shannon_distance("characters", "usual_characters"),

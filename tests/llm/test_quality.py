@@ -48,6 +48,18 @@ def test_text_unlike_its_language_is_rejected(spark):
     assert kept == set(range(60))
 
 
+def test_clean_documents_of_a_small_language_stay(spark):
+    german = "der Hund und die Katze von dem Haus zu den Kindern mit das ist nicht ein auf als auch eine im des sich für"
+    texts = [(ENGLISH, "en", 60), (german, "de", 4), (german, None, 1)]
+    rows = [(" ".join(f"{w} {p}" for w, p in zip(common.split() * 6, prose(i, 150).split())), lang) for common, lang, n in texts for i in range(n)]
+    # Made-up noise in a language without any document that passes the base rules.
+    rows.append(("1=2# " * 60, "xx"))
+    judged = judge_divergence(spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string"))
+    found = {r.doc.doc_id: r for r in judged.collect()}
+    assert [i for i, r in found.items() if not r.kept] == [65]
+    assert found[65].character_distance is None and found[64].word_distance == 0
+
+
 def test_distance_equals_numpy(spark):
     p, q = np.array([0.5, 0.5, 0.0, 0.0]), np.array([0.25, 0.25, 0.5, 0.0])
     middle = (p + q) / 2
