@@ -13,7 +13,9 @@ EXAMPLE_KEY = "example key"
 # Dates from 1900-01-01 to 2099-12-31 are 73,049 days, which is 17 times 4,297.
 FIRST_DAY, DATE_PARTS = "DATE'1900-01-01'", (17, 4297)
 
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# A name begins where a run of its characters does, save for signs; without this, a long run would be read from each of its letters.
+NAME_START = r"(?<![A-Za-z0-9])(?<=(?:^|[^A-Za-z0-9._%+-])[._%+-]{0,64})"
+EMAIL = NAME_START + r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])"
 PHONE = r"(?<![0-9A-Za-z])(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
 CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
@@ -46,13 +48,13 @@ def permuted_text(text: str, key: str, kind: str) -> str:
     """SQL for a keyed permutation of all texts of one form: digits, small and capital letters stay what they are, the rest is fixed."""
 
     def moved(half: str, other: str) -> str:
-        drawn = f"CAST(conv(substr({_digest(key, kind, other)}, 4 * (i % 16) + 1, 4), 16, 10) AS INT)"
-        c = f"substr({half}, i, 1)"
+        drawn = "CAST(conv(substr(hash, 4 * ((i + 1) % 16) + 1, 4), 16, 10) AS INT)"
         turn = " ".join(
-            f"WHEN {c} BETWEEN '{first}' AND '{last}' THEN char({ord(first)} + (ascii({c}) - {ord(first)} + {drawn}) % {ord(last) - ord(first) + 1})"
+            f"WHEN c BETWEEN '{first}' AND '{last}' THEN char({ord(first)} + (ascii(c) - {ord(first)} + {drawn}) % {ord(last) - ord(first) + 1})"
             for first, last in ("09", "az", "AZ")
         )
-        return f"array_join(transform(sequence(1, greatest(1, length({half}))), i -> CASE {turn} ELSE {c} END), '')"
+        turned = f"array_join(transform(split({half}, ''), (c, i) -> CASE {turn} ELSE c END), '')"
+        return f"transform(array({_digest(key, kind, other)}), hash -> {turned})[0]"
 
     turn = (
         f"IF(step % 2 = 0, named_struct('left', {moved('at.left', 'at.right')}, 'right', at.right), "

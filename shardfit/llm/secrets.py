@@ -33,9 +33,10 @@ SAMPLE_DOCUMENTS = 4000
 
 def _pairs(value: str) -> str:
     """Number of each pair of neighbouring characters: the first one's place in the alphabet, then the second's."""
-    place = "instr('" + ALPHABET + "', substr({v}, i{more}, 1))"
-    first, second = place.format(v=value, more=""), place.format(v=value, more=" + 1")
-    return f"transform(sequence(1, length({value}) - 1), i -> {first} * {SYMBOLS} + {second})"
+    place = f"instr('{ALPHABET}', letters[{{i}}])"
+    pairs = f"transform(sequence(1, size(letters) - 1), i -> {place.format(i='i - 1')} * {SYMBOLS} + {place.format(i='i')})"
+    # Looking up a letter in a string would read the string up to it, so it is split once.
+    return f"transform(array(split({value}, '')), letters -> {pairs})[0]"
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:

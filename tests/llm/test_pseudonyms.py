@@ -54,3 +54,12 @@ def test_permutations_lose_nothing(spark):
     assert sorted(r.new for r in moved.collect()) == list(range(17 * 43))
     texts = spark.range(1000).selectExpr("lpad(CAST(id AS string), 3, '0') AS old").selectExpr(f"{permuted_text('old', 'test', 'phone')} AS new")
     assert sorted(r.new for r in texts.collect()) == [f"{i:03}" for i in range(1000)]
+
+
+def test_long_strings_are_read_once(spark):
+    """Unbroken strings of a million characters take seconds; read from each of their letters they would take hours."""
+    texts = ["aB3" * 333_333, "x-" * 500_000, "7" * 1_000_000, "ab" * 100_000 + "@example.org", "._" * 20 + "jane.doe7@example.org"]
+    docs = spark.createDataFrame([*enumerate(texts), (9, "jane.doe7@example.org")], "doc_id long, text string")
+    found = {r.doc_id: r for r in pseudonymise(docs, "test").collect()}
+    assert [found[i].text == text for i, text in enumerate(texts)] == [True, True, True, False, False]
+    assert found[4].text == "._" * 20 + found[9].text
