@@ -1,10 +1,11 @@
-"""Logistic trainers: per-shard damped Newton, consensus Newton and gradient ascent.
+"""Trainers for the logistic loss and others: per-shard damped Newton, consensus Newton, gradient ascent, minimisation.
 
-Unlike least squares, every logistic step needs a pass over the rows. Trainers
-are written as generators that yield a :class:`~shardfit.operators.logistic.Request`
+Unlike least squares, every step needs a pass over the rows. Trainers
+are written as generators that yield a :class:`~shardfit.operators.loss_pass.Request`
 per pass and receive its statistics; :func:`run_lockstep` advances any number of
 trainers together so that one Spark job serves all of them (one scan per round
-of steps, however many configurations are trained).
+of steps, however many configurations are trained). Where a task can hold a whole shard, trainers
+yield a :class:`~shardfit.operators.whole_shards.ShardTask` instead, and one job takes all steps between two exchanges.
 
 Every step of a configuration runs. A caller that passes ``tol`` above zero
 lets training end early: inner steps stop once one changes no weight by more than
@@ -16,12 +17,15 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 
 from shardfit.functions.linalg import center
+from shardfit.functions.losses import LOGISTIC, Loss
 from shardfit.models.consensus_ridge import Diverged
-from shardfit.operators.logistic import Request, run_pass
+from shardfit.operators.loss_pass import Request, run_pass
+from shardfit.operators.whole_shards import ShardTask, WholeShards, fits
 
 # Latest passes of a trainer whose statistics are kept.
 KNOWN_PASSES = 8
@@ -50,7 +54,7 @@ def _check(y: np.ndarray, what: str, t: int):
         raise Diverged(f"{what} weights are not finite at iteration {t}")
 
 
-def newton_steps(dataset, m, shards, y, q, eta, alpha, inner_steps, tol, hub=None, out=None):
+def newton_steps(dataset, m, shards, y, q, hub=None, *, eta, alpha, inner_steps, tol=0.0):
     """``inner_steps`` damped Newton steps per shard from ``y`` with offsets ``q``.
 
     Yields requests; returns (y, last Hessians, steps taken, hub statistics of the
@@ -80,21 +84,75 @@ def newton_steps(dataset, m, shards, y, q, eta, alpha, inner_steps, tol, hub=Non
     return y, hess_last, taken, hub_stats
 
 
+def minimise(dataset, m, shards, y, q, hub=None, *, eta, loss: Loss = LOGISTIC, tol=1e-10, limit=500):
+    """Per shard, the weights with the least loss plus ``eta * |y|^2 + q . y``, by Newton steps from ``y``.
+
+    A step that doesn't lower this sum is halved until it does, so a loss may be flat far
+    from its minimum. Ends once no step changes weights by more than ``tol``; raises
+    ``Diverged`` if that takes more than ``limit`` passes. Yields and returns as :func:`newton_steps`.
+    """
+    p = y.shape[1]
+    hub_stats, taken, known, start = None, 0, None, y
+    step = np.zeros_like(y)
+    for turn in range(limit):
+        models = np.zeros((m, p))
+        models[shards] = start - step
+        stats, found = yield Request(dataset, m, models, True, hub if turn == 0 else None, loss)
+        hub_stats = found if turn == 0 else hub_stats
+        new = models[shards]
+        total = stats.value[shards] + eta * (new * new).sum(axis=1) + (q * new).sum(axis=1)
+        grad = stats.grad[shards] + 2.0 * eta * new + q
+        hess = stats.hess[shards] + 2.0 * eta * np.eye(p)
+        if not np.all(np.isfinite(total)):
+            raise Diverged(f"the loss is not finite after {turn} passes")
+        if known is None:
+            known, gone = [total, grad, hess], np.ones(len(new), bool)
+        else:
+            # Sums of many rows are rounded, so a difference in the last digits is no rise.
+            gone = total <= known[0] + 1e-13 * np.abs(known[0])
+            for old, now in zip(known, (total, grad, hess)):
+                old[gone] = now[gone]
+        start = np.where(gone[:, None], new, start)
+        step = np.where(gone[:, None], np.linalg.solve(known[2], known[1][..., None])[..., 0], step / 2)
+        taken += 1
+        if _small(step, start, tol):
+            return start, known[2], taken, hub_stats
+    raise Diverged(f"weights still change after {limit} passes")
+
+
 def discover_shards(dataset: str, m: int, p: int):
-    """One pass that finds the non-empty shards of a dataset (and its row count)."""
+    """One pass that finds the non-empty shards of a dataset, and whether a task can hold each of them."""
     stats, _ = yield Request(dataset, m, np.zeros((m, p)), False, None)
     present = [int(s) for s in np.flatnonzero(stats.n > 0)]
-    return present, int(stats.n.sum())
+    return present, fits(stats.n, p)
+
+
+def solve_shards(solve, dataset, m, shards, y, q, whole, hub=None, loss: Loss = LOGISTIC):
+    """What ``solve`` returns, from one job if tasks hold whole shards and from a pass per step if not."""
+    if whole:
+        y, hess, taken, hub_stats = yield ShardTask(dataset, m, shards, y, q, solve, hub, loss)
+        if not np.all(np.isfinite(y)):
+            raise Diverged("weights are not finite")
+        return y, hess, taken, hub_stats
+    return (yield from solve(dataset, m, shards, y, q, hub))
+
+
+def fit_loss(dataset, p, penalty, loss: Loss = LOGISTIC, tol=1e-10):
+    """The weights that minimise the loss over a whole dataset plus ``penalty * |theta|^2``."""
+    run = LogisticRun(shards=[0])
+    run.y, _, run.iterations, _ = yield from minimise(dataset, 1, [0], np.zeros((1, p)), np.zeros((1, p)), eta=penalty, loss=loss, tol=tol)
+    return run
 
 
 def shard_newton(dataset, m, p, eta, alpha, inner_steps, tol=0.0):
     """Independent per-shard penalised logistic fits by K damped Newton steps from zero."""
     run = LogisticRun()
-    shards, _ = yield from discover_shards(dataset, m, p)
+    shards, whole = yield from discover_shards(dataset, m, p)
     y = np.zeros((len(shards), p))
     q = np.zeros_like(y)
     if shards:
-        y, _h, _k, _ = yield from newton_steps(dataset, m, shards, y, q, eta, alpha, inner_steps, tol)
+        solve = partial(newton_steps, eta=eta, alpha=alpha, inner_steps=inner_steps, tol=tol)
+        y, _h, _k, _ = yield from solve_shards(solve, dataset, m, shards, y, q, whole)
     run.shards, run.y, run.q, run.iterations = shards, y, q, inner_steps
     return run
 
@@ -111,9 +169,24 @@ def consensus_logistic(
     ``y0``/``q0``/``start`` resume a saved state (weights and offsets after
     iteration ``start - 1``). ``on_iteration(t, y, q)`` receives every state.
     """
+    solve = partial(newton_steps, eta=eta, alpha=alpha, inner_steps=inner_steps, tol=tol)
+    return consensus(dataset, m, p, solve, step, steps, y0, q0, start, trace, tol, shards, on_iteration)
+
+
+def consensus(
+    dataset, m, p, solve, step, steps, y0=None, q0=None, start=0, trace=False, tol=0.0, shards=None, on_iteration=None,
+    loss: Loss = LOGISTIC, agree: float | None = None,
+):
+    """Consensus training with any loss, ``solve`` finding each shard's model for its offsets.
+
+    With ``agree``, training ends once no weight of a shard is further than that from the
+    mean over shards, and raises ``Diverged`` if ``steps`` iterations don't suffice.
+    Other arguments are those of :func:`consensus_logistic`.
+    """
     run = LogisticRun()
-    if shards is None:
-        shards, _ = yield from discover_shards(dataset, m, p)
+    present, whole = yield from discover_shards(dataset, m, p)
+    shards = present if shards is None else shards
+    whole = whole and shards == present
     ms = len(shards)
     run.shards = shards
     y = np.zeros((ms, p)) if y0 is None else np.array(y0, dtype=np.float64)
@@ -126,8 +199,8 @@ def consensus_logistic(
     fixed = False
     while t < steps:
         y_prev, q_prev = y.copy(), q.copy()
-        y, hess, taken, hub_stats = yield from newton_steps(
-            dataset, m, shards, y, q, eta, alpha, inner_steps, tol, pending_hub if trace else None
+        y, hess, taken, hub_stats = yield from solve_shards(
+            solve, dataset, m, shards, y, q, whole, pending_hub if trace else None, loss
         )
         if trace and pending_hub is not None:
             run.trace.append(_trace_row(t - 1, hub_stats, y_prev))
@@ -136,13 +209,18 @@ def consensus_logistic(
         if on_iteration is not None:
             on_iteration(t, y, q)
         pending_hub = y[0].copy()
+        if agree is not None and float(np.max(np.abs(center(y)))) <= agree:
+            run.y, run.q, run.iterations = y, q, t + 1
+            return run
         fixed = _small(y - y_prev, y, tol) and _small(q - q_prev, q, tol) and taken == 1
         t += 1
         if fixed:
             break
+    if agree is not None:
+        raise Diverged(f"shards do not agree after {steps} iterations")
     last_done = t - 1
     if trace:
-        _, hub_stats = yield Request(dataset, m, None, False, pending_hub)
+        _, hub_stats = yield Request(dataset, m, None, False, pending_hub, loss)
         row = _trace_row(last_done, hub_stats, y)
         run.trace.append(row)
         for extra in range(t, steps):
@@ -155,7 +233,7 @@ def consensus_logistic(
 
 
 def _trace_row(t, hub_stats, y):
-    return (t, float(np.linalg.norm(hub_stats.grad)), float(hub_stats.ll), float(np.max(np.abs(center(y)))))
+    return (t, float(np.linalg.norm(hub_stats.grad)), -float(hub_stats.value), float(np.max(np.abs(center(y)))))
 
 
 def logistic_ascent(dataset, p, eta, step, steps, penalty_sign=-1, step_per_row=False, trace=False):
@@ -175,7 +253,7 @@ def logistic_ascent(dataset, p, eta, step, steps, penalty_sign=-1, step_per_row=
             if n == 0:
                 break
         if trace and t > 0:
-            run.trace.append((t - 1, float(np.linalg.norm(stats.grad[0])), float(stats.ll[0]), None))
+            run.trace.append((t - 1, float(np.linalg.norm(stats.grad[0])), -float(stats.value[0]), None))
         if t == steps:
             break
         s = step / n if step_per_row else step
@@ -195,7 +273,10 @@ def _answers(trainer, statistics, known: dict):
     """
     while True:
         request = trainer.send(statistics)
-        key = tuple(v.tobytes() if isinstance(v, np.ndarray) else v for v in vars(request).values())
+        if isinstance(request, ShardTask):
+            key = ("shards", request.y.tobytes(), request.q.tobytes(), None if request.hub is None else request.hub.tobytes())
+        else:
+            key = tuple(v.tobytes() if isinstance(v, np.ndarray) else v for v in vars(request).values())
         if key not in known:
             return key, request
         statistics = known[key]
@@ -211,6 +292,7 @@ def run_lockstep(rows, trainers: dict, key_col: str = "obs_id") -> dict:
     waiting = {name: None for name in trainers}
     known: dict = {name: {} for name in trainers}
     begun, passes = time.time(), 0
+    whole = WholeShards(rows, key_col)
     while waiting:
         requests = {}
         for name, statistics in waiting.items():
@@ -224,9 +306,12 @@ def run_lockstep(rows, trainers: dict, key_col: str = "obs_id") -> dict:
         waiting = {}
         if requests:
             passes += 1
-            waiting = dict(zip(requests, run_pass(rows, [request for _, request in requests.values()], key_col)))
+            for kind, answer in ((ShardTask, whole.solve), (Request, partial(run_pass, rows, key_col=key_col))):
+                own = {name: request for name, (_, request) in requests.items() if isinstance(request, kind)}
+                waiting |= dict(zip(own, answer(list(own.values())))) if own else {}
         for name, statistics in waiting.items():
             known[name][requests[name][0]] = statistics
             if len(known[name]) > KNOWN_PASSES:
                 del known[name][next(iter(known[name]))]
+    whole.close()
     return results

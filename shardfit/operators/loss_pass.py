@@ -1,15 +1,15 @@
-"""One data pass of logistic statistics for many models at once.
+"""One data pass of a loss's statistics for many models at once.
 
-A pass evaluates a list of *requests*. Each request names a dataset, a shard
+A pass evaluates a list of *requests*. Each request names a dataset, a loss, a shard
 count m and one model per shard (shard = row key modulo m, non-negative), and
-asks for, per shard:
+asks for, per shard, with t = y_shard . x and the loss's derivatives in t:
 
-    gradient  sum (s - b) x        with s = sigmoid(y_shard . x)
-    hessian   sum s (1 - s) x x^T  (optional)
-    ll        sum b ln s + (1 - b) ln(1 - s)   (finite for any margin)
+    gradient  sum slope(b, t) x
+    hessian   sum curvature(b, t) x x^T  (optional)
+    value     sum value(b, t)
     n         row count
 
-and optionally the same gradient, ll and count for one extra *hub* model over
+and optionally the same gradient, value and count for one extra *hub* model over
 all rows of the dataset (for convergence traces). The kernel runs in
 ``mapInArrow``: NumPy matrix products per Arrow batch and a running sum per
 (request, shard) inside the task, then one long row per statistic. The partial
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.functions.linalg import log_likelihood_terms, sigmoid
+from shardfit.functions.losses import LOGISTIC, Loss
 from shardfit.session import ship_package
 
 # Largest number of partial-sum rows combined on the driver; above it the
@@ -44,20 +44,21 @@ class Request:
     models: np.ndarray | None  # m x p, one model per shard, or None for a hub-only request
     hessian: bool = True
     hub: np.ndarray | None = None
+    loss: Loss = LOGISTIC
 
 
 @dataclass
 class ShardStats:
     grad: np.ndarray  # m x p
     hess: np.ndarray | None  # m x p x p
-    ll: np.ndarray  # m
+    value: np.ndarray  # m
     n: np.ndarray  # m
 
 
 @dataclass
 class HubStats:
     grad: np.ndarray
-    ll: float
+    value: float
     n: int
 
 
@@ -66,11 +67,27 @@ def _layout(p: int, hessian: bool) -> tuple[int, int, int]:
     return p, h, p + h + 2
 
 
+def row_sums(x: np.ndarray, b: np.ndarray, model: np.ndarray, loss: Loss, hessian: bool) -> np.ndarray:
+    """Gradient, upper triangle of the Hessian (if asked for), value and count of some rows at one model."""
+    t = x @ model
+    parts = [x.T @ loss.slope(b, t)]
+    if hessian:
+        parts.append(((x * loss.curvature(b, t)[:, None]).T @ x)[np.triu_indices(x.shape[1])])
+    return np.concatenate([*parts, [loss.value(b, t).sum(), float(len(b))]])
+
+
+def full_matrix(upper: np.ndarray, p: int) -> np.ndarray:
+    """A symmetric matrix from its upper triangle."""
+    h = np.zeros((p, p))
+    h[np.triu_indices(p)] = upper
+    return h + np.triu(h, 1).T
+
+
 def pass_kernel(requests: list[Request], key_col: str):
     specs = []
     for r in requests:
         p = r.models.shape[1] if r.models is not None else len(r.hub)
-        specs.append((r.dataset, r.m, r.models, r.hessian, r.hub, p))
+        specs.append((r.dataset, r.m, r.models, r.hessian, r.hub, r.loss, p))
 
     def kernel(batches):
         acc: dict = {}
@@ -83,7 +100,7 @@ def pass_kernel(requests: list[Request], key_col: str):
             labels = table.column("label").to_numpy()
             lists = table.column("features").combine_chunks()
             by_ds = pd.Series(np.arange(len(datasets))).groupby(datasets).indices
-            for t_id, (ds, m, models, hessian, hub, p) in enumerate(specs):
+            for t_id, (ds, m, models, hessian, hub, loss, p) in enumerate(specs):
                 idx = by_ds.get(ds)
                 if idx is None or len(idx) == 0:
                     continue
@@ -94,20 +111,11 @@ def pass_kernel(requests: list[Request], key_col: str):
                     shard = np.mod(keys[idx], m)
                     for s in np.unique(shard):
                         sel = shard == s
-                        xs, bs = x[sel], b[sel]
-                        t = xs @ models[s]
-                        sg = sigmoid(t)
-                        parts = [xs.T @ (sg - bs)]
-                        if hessian:
-                            h = (xs * (sg * (1.0 - sg))[:, None]).T @ xs
-                            parts.append(h[np.triu_indices(p)])
-                        parts.append([log_likelihood_terms(bs, t).sum(), float(len(bs))])
-                        vec = np.concatenate(parts)
+                        vec = row_sums(x[sel], b[sel], models[s], loss, hessian)
                         k = (t_id, int(s))
                         acc[k] = acc[k] + vec if k in acc else vec
                 if hub is not None:
-                    t = x @ hub
-                    vec = np.concatenate([x.T @ (sigmoid(t) - b), [log_likelihood_terms(b, t).sum(), float(len(b))]])
+                    vec = row_sums(x, b, hub, loss, False)
                     k = (t_id, HUB)
                     acc[k] = acc[k] + vec if k in acc else vec
         for (t_id, s), vec in acc.items():
@@ -154,9 +162,8 @@ def _unpack(df: pd.DataFrame, requests: list[Request]):
             gp, gh, width = _layout(p, r.hessian)
             grad = np.zeros((r.m, p))
             hess = np.zeros((r.m, p, p)) if r.hessian else None
-            ll = np.zeros(r.m)
+            value = np.zeros(r.m)
             n = np.zeros(r.m)
-            iu = np.triu_indices(p)
             for s in range(r.m):
                 g = groups.get((t_id, s))
                 if g is None:
@@ -165,13 +172,10 @@ def _unpack(df: pd.DataFrame, requests: list[Request]):
                 vec[g["k"].to_numpy()] = g["value"].to_numpy()
                 grad[s] = vec[:p]
                 if r.hessian:
-                    h = np.zeros((p, p))
-                    h[iu] = vec[p : p + gh]
-                    h = h + np.triu(h, 1).T
-                    hess[s] = h
-                ll[s] = vec[p + gh]
+                    hess[s] = full_matrix(vec[p : p + gh], p)
+                value[s] = vec[p + gh]
                 n[s] = vec[p + gh + 1]
-            shard_stats = ShardStats(grad, hess, ll, n)
+            shard_stats = ShardStats(grad, hess, value, n)
         hub_stats = None
         if r.hub is not None:
             g = groups.get((t_id, HUB))

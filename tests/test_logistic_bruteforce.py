@@ -62,3 +62,14 @@ def test_fit_consensus_logistic_matches_every_step_numpy(spark, data_root):
             q = q + step * (r - r.mean(0))
         mine = got[got.config_id == c["config_id"]].sort_values(["shard", "feature"])["weight"].to_numpy()
         assert np.allclose(mine.reshape(len(ids), p), y, rtol=1e-7, atol=1e-9)
+
+
+def test_whole_shards_and_passes_agree(spark, data_root, monkeypatch):
+    from shardfit.models import logistic
+
+    folder = os.path.join(data_root, "sf0.01")
+    packed = training.fit_shard_logistic(spark, folder, inner_steps=4).toPandas()
+    monkeypatch.setattr(logistic, "fits", lambda rows, p: False)
+    scanned = training.fit_shard_logistic(spark, folder, inner_steps=4).toPandas()
+    order = ["dataset", "shard", "feature"]
+    assert np.allclose(packed.sort_values(order)["weight"], scanned.sort_values(order)["weight"], rtol=1e-9, atol=1e-12)

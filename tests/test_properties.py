@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shardfit.functions.linalg import log_likelihood_terms
-from shardfit.operators.logistic import Request, run_pass
+from shardfit.operators.loss_pass import Request, run_pass
 from shardfit.operators.moments import collect_blocks, moments
 
 
@@ -61,6 +61,6 @@ def test_pass_gradient_and_hessian_match_finite_differences(spark):
         assert np.allclose(stats.grad[s], num_g, rtol=1e-5, atol=1e-6)
         num_h = np.array([(grad(s, y[s] + h * e) - grad(s, y[s] - h * e)) / (2 * h) for e in np.eye(p)])
         assert np.allclose(stats.hess[s], num_h, rtol=1e-5, atol=1e-6)
-        assert np.isclose(stats.ll[s], -loss(s, y[s]))
+        assert np.isclose(stats.value[s], loss(s, y[s]))
     big = run_pass(df, [Request("d", m, y * 1e4, True, None)])[0][0]
-    assert np.all(np.isfinite(big.grad)) and np.all(np.isfinite(big.hess)) and np.all(np.isfinite(big.ll))
+    assert np.all(np.isfinite(big.grad)) and np.all(np.isfinite(big.hess)) and np.all(np.isfinite(big.value))
