@@ -236,15 +236,15 @@ def _trace_row(t, hub_stats, y):
     return (t, float(np.linalg.norm(hub_stats.grad)), -float(hub_stats.value), float(np.max(np.abs(center(y)))))
 
 
-def logistic_ascent(dataset, p, eta, step, steps, penalty_sign=-1, step_per_row=False, trace=False):
-    """theta += (s / n) (sum (b - sigmoid(theta.x)) x + sign * eta * theta), from zero.
+def logistic_ascent(dataset, p, eta, step, steps, penalty_sign=-1, step_per_row=False, trace=False, theta0=None):
+    """theta += (s / n) (sum (b - sigmoid(theta.x)) x + sign * eta * theta), from ``theta0`` or zero.
 
     With ``step_per_row`` the step is ``step / n`` before the division by n.
     Each step is one pass; the trace row of step t (the model after update t + 1)
     comes from the next pass, which is evaluated at that model anyway.
     """
     run = LogisticRun(shards=[0])
-    theta = np.zeros(p)
+    theta = np.zeros(p) if theta0 is None else np.array(theta0, dtype=np.float64)
     n = None
     for t in range(steps + (1 if trace else 0)):
         stats, _ = yield Request(dataset, 1, theta[None, :], False, None)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.functions.columns import shard_of
+from shardfit.functions.linalg import ridge_solve
 from shardfit.models.consensus_ridge import (
     Diverged,
     RidgeShards,
@@ -23,9 +24,9 @@ from shardfit.models.consensus_ridge import (
     ridge_trace_metrics,
 )
 from shardfit.models.descent import decay_descent, linear_descent
-from shardfit.models.logistic import LogisticRun, consensus_logistic, run_lockstep
+from shardfit.models.logistic import LogisticRun, consensus_logistic, fit_loss, run_lockstep
 from shardfit.operators.moments import collect_blocks, moments
-from shardfit.plans.common import ETA, SHARDS, dataset_widths
+from shardfit.plans.common import ETA, SHARDS, collect_small, dataset_widths
 from shardfit.session import pin, release
 from shardfit.sources import observations as obs_src
 from shardfit.sources import text
@@ -40,9 +41,16 @@ TRACE4 = "dataset string, iteration int, gradient_norm double, error double, con
 TRACE3 = "dataset string, iteration int, gradient_norm double, error double"
 
 
-def load_labeled_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rows from the text lines that pass every check (one per line_id)."""
-    return text.load_labeled_text(spark, folder)
+def load_labeled_text(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Typed rows from the text lines that pass every check (one per line_id).
+
+    ``output`` is a new folder for two tables: ``rows``, and ``rejected`` with the other lines and their reasons.
+    """
+    rows = text.load_labeled_text(spark, folder)
+    if output:
+        rows.write.mode("errorifexists").parquet(f"{output}/rows")
+        text.reject_labeled_text_lines(spark, folder).write.mode("errorifexists").parquet(f"{output}/rejected")
+    return rows
 
 
 def reject_labeled_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +67,46 @@ def write_labeled_text(spark: SparkSession, folder: str, output: str | None = No
     return lines
 
 
+def train_from_text_folder(
+    spark: SparkSession, path: str, specs: DataFrame, output: str | None = None, penalty: float = ETA * SHARDS
+) -> DataFrame:
+    """One penalised model per dataset from the labelled text files below ``path``.
+
+    ``specs`` is the dataset catalog (``dataset``, ``task``, ``n_features``); datasets of task
+    'regression' get ridge models, 'binary' ones logistic models. A model minimises its loss plus ``penalty``
+    times its squared length, which is what as many shards of penalty ETA agree on.
+    Equal lines all count. Returns a row per dataset and feature, with the numbers of
+    accepted and of rejected lines; a dataset without accepted lines has none.
+
+    ``output`` is a new folder for the tables ``models`` and ``rejected`` (lines with the first reason).
+    """
+    checked = text.check_lines(text.read_folder(spark, path), specs.select("dataset", "task", "n_features"))
+    if output:
+        rejected = checked.where("problem IS NOT NULL").select("dataset", "file_path", "line", F.col("problem").alias("reason"))
+        rejected.write.mode("errorifexists").parquet(f"{output}/rejected")
+    counts = checked.groupBy("dataset", "task", "n_features").agg(F.count_if(F.col("problem").isNull()).alias("n"), F.count_if(F.col("problem").isNotNull()).alias("bad"))
+    counts = {r["dataset"]: r for r in collect_small(counts.where("n > 0 AND task IN ('regression', 'binary')"))}
+    rows = checked.where("problem IS NULL").select("dataset", "task", F.lit(0).cast("long").alias("line_id"), *text.numbers())
+    blocks = collect_blocks(moments(rows.where("task = 'regression'"), ["dataset"]), ["dataset"])
+    weights = {ds: ridge_solve(b.gram, b.xtb, penalty) for (ds,), b in blocks.items()}
+    binary = {ds: r["n_features"] for ds, r in counts.items() if r["task"] == "binary"}
+    if binary:
+        pinned = pin(rows.where("task = 'binary'").drop("task"))
+        try:
+            fits = run_lockstep(pinned, {ds: fit_loss(ds, p, penalty) for ds, p in binary.items()}, key_col="line_id")
+        finally:
+            release(pinned)
+        for ds, fit in fits.items():
+            if not isinstance(fit, LogisticRun):
+                raise fit
+            weights[ds] = fit.y[0]
+    out = [(ds, f, float(v), counts[ds]["n"], counts[ds]["bad"]) for ds in sorted(weights) for f, v in enumerate(weights[ds])]
+    models = spark.createDataFrame(out, "dataset string, feature int, weight double, n_rows long, n_rejected long")
+    if output:
+        models.write.mode("errorifexists").parquet(f"{output}/models")
+    return models
+
+
 def _text_rows(spark: SparkSession, folder: str, task: str) -> DataFrame:
     rows = text.labeled_text_rows(spark, folder).where(F.col("task") == task)
     return rows.select("line_id", "dataset", "features", "label")

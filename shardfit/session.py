@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder; a local session without one gets a temporary folder, which no other machine could read."""
+    if checkpoint_dir(spark) is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shardfit-checkpoints-"))
+    return checkpoint_dir(spark).rstrip("/")
+
+
 # Rows per partition of a pinned table: large enough that a pass over small data
 # is a handful of tasks, small enough (a few hundred MB of features) for one task.
 ROWS_PER_PARTITION = 250_000

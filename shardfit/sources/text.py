@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardfit.session import ship_package
 from shardfit.sources.tables import dataset_specs, read_table, small
 
 # A complete decimal number: optional sign, digits with an optional fraction (or a
@@ -32,15 +33,28 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files below ``path``: ``file_path`` (from there on), ``dataset`` and ``line``.
+
+    A folder ``dataset=<name>``, as :func:`write_labeled_text` makes them, names the dataset;
+    in other trees the second part of the path does.
+    """
+    ship_package(spark)
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()
+    plain = lambda name: F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    inside = F.regexp_replace(plain(F.col("_metadata.file_path")), f"^.*?\\Q{root.rstrip('/')}\\E/", "")
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(inside.alias("file_path"), F.col("value").alias("line"))
+    named = F.regexp_extract("file_path", "(?:^|/)dataset=([^/]+)/", 1)
+    return lines.withColumn("dataset", F.when(named != "", plain(named)).otherwise(F.get(F.split("file_path", "/"), F.lit(1))))
+
+
 def tokenize(lines: DataFrame) -> DataFrame:
-    """Add ``dataset`` (second path segment), ``tokens`` and ``n_tokens``; drop lines without tokens."""
-    tokens = F.regexp_extract_all(F.col("line"), F.lit(TOKEN), 0)
-    return (
-        lines.withColumn("dataset", F.split(F.col("file_path"), "/").getItem(1))
-        .withColumn("tokens", tokens)
-        .withColumn("n_tokens", F.size("tokens").cast("int"))
-        .where(F.col("n_tokens") > 0)
-    )
+    """Add ``tokens`` and ``n_tokens``, and ``dataset`` (second path segment) unless it's there; drop lines without tokens."""
+    if "dataset" not in lines.columns:
+        lines = lines.withColumn("dataset", F.split(F.col("file_path"), "/").getItem(1))
+    lines = lines.withColumn("tokens", F.regexp_extract_all(F.col("line"), F.lit(TOKEN), 0))
+    return lines.withColumn("n_tokens", F.size("tokens").cast("int")).where(F.col("n_tokens") > 0)
 
 
 def parse_problem() -> F.Column:
@@ -58,25 +72,25 @@ def parse_problem() -> F.Column:
     )
 
 
+def check_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
+    """Lines that aren't blank, with their tokens, their dataset's settings and ``problem``, null if they can train."""
+    return tokenize(lines).join(small(specs), "dataset", "left").withColumn("problem", parse_problem())
+
+
+def numbers() -> tuple[F.Column, F.Column]:
+    """Features and label of a checked line."""
+    values = F.transform("tokens", lambda t: t.try_cast("double"))
+    return F.slice(values, 1, F.col("n_tokens") - 1).alias("features"), F.element_at(values, -1).alias("label")
+
+
 def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = small(dataset_specs(spark, folder))
-    return tokenize(read_lines(spark, folder)).join(catalog, "dataset", "left").withColumn("problem", parse_problem())
+    return check_lines(read_lines(spark, folder), dataset_specs(spark, folder))
 
 
 def labeled_text_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted lines as typed rows, with the dataset's ``task``."""
     ok = checked_lines(spark, folder).where(F.col("problem").isNull())
-    numbers = F.transform("tokens", lambda t: t.try_cast("double"))
-    return ok.select(
-        "line_id",
-        "dataset",
-        "file_path",
-        "line_no",
-        F.slice(numbers, 1, F.col("n_tokens") - 1).alias("features"),
-        F.element_at(numbers, -1).alias("label"),
-        "received_at",
-        "task",
-    )
+    return ok.select("line_id", "dataset", "file_path", "line_no", *numbers(), "received_at", "task")
 
 
 def load_labeled_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +115,7 @@ def labeled_lines(df: DataFrame) -> DataFrame:
 
 
 def write_labeled_text(lines: DataFrame, path: str) -> None:
-    """Write ``line`` grouped into one text folder per ``dataset`` under ``path``."""
+    """Write ``line`` grouped into one text folder per ``dataset`` under ``path``, where :func:`read_folder` finds them."""
     lines.select("dataset", "line").write.mode("errorifexists").partitionBy("dataset").text(path)
 
 
