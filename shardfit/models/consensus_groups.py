@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardfit.operators.moments import frame_to_blocks
+from shardfit.operators.moments import by_group, stream_blocks
 
 
 @dataclass
@@ -49,11 +49,6 @@ class GroupMeans:
         return float(np.max(np.linalg.eigvals(self.p_mean @ self.a_mean).real))
 
 
-def _partitioned(stats: DataFrame, keys: list[str]) -> DataFrame:
-    n_parts = max(1, int(stats.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return stats.repartition(n_parts, *keys)
-
-
 def group_means(stats: DataFrame, outer: str, inner: str, eta: float) -> dict[str, GroupMeans]:
     """Per ``outer`` value (dataset), means over its ``inner`` shards of P, P^-1, c and P^-1 c.
 
@@ -63,12 +58,8 @@ def group_means(stats: DataFrame, outer: str, inner: str, eta: float) -> dict[st
     keys = [outer, inner]
 
     def partial(frames):
-        parts = [f for f in frames if len(f)]
-        if not parts:
-            return
-        blocks = frame_to_blocks(pd.concat(parts, ignore_index=True), keys)
         acc: dict = {}
-        for (ds, _), b in blocks.items():
+        for (ds, _), b in stream_blocks(frames, keys):
             if b.n <= 0:
                 continue
             p_mat = b.gram + eta * np.eye(b.p)
@@ -86,7 +77,7 @@ def group_means(stats: DataFrame, outer: str, inner: str, eta: float) -> dict[st
 
     schema = T.StructType([T.StructField(outer, T.StringType()), T.StructField("k", T.IntegerType()),
                            T.StructField("value", T.DoubleType())])
-    sums = _partitioned(stats, keys).mapInPandas(partial, schema)
+    sums = by_group(stats, keys).mapInPandas(partial, schema)
     combined = sums.groupBy(outer, "k").agg(
         F.sum("value").alias("total"), F.max("value").alias("largest")
     ).toPandas()
@@ -134,23 +125,17 @@ def group_models(stats: DataFrame, outer: str, inner: str, eta: float, coefficie
     keys = [outer, inner]
 
     def solve(frames):
-        parts = [f for f in frames if len(f)]
-        if not parts:
-            return
-        out = []
-        for (ds, key), b in frame_to_blocks(pd.concat(parts, ignore_index=True), keys).items():
+        for (ds, key), b in stream_blocks(frames, keys):
             if ds not in coefficients or b.n <= 0:
                 continue
             beta, w, p_mean, c_mean = coefficients[ds]
             p_mat = b.gram + eta * np.eye(b.p)
             q = beta * (b.xtb - c_mean) - (p_mat - p_mean) @ w
             y = np.linalg.solve(p_mat, b.xtb - q / 2.0)
-            out += [(ds, key, f, float(v)) for f, v in enumerate(y)]
-        if out:
-            yield pd.DataFrame(out, columns=[outer, inner, "feature", "weight"])
+            yield pd.DataFrame({outer: ds, inner: key, "feature": range(len(y)), "weight": y})
 
     schema = T.StructType([
         T.StructField(outer, T.StringType()), T.StructField(inner, stats.schema[inner].dataType),
         T.StructField("feature", T.IntegerType()), T.StructField("weight", T.DoubleType()),
     ])
-    return _partitioned(stats, keys).mapInPandas(solve, schema)
+    return by_group(stats, keys).mapInPandas(solve, schema)

@@ -175,12 +175,10 @@ def consensus_logistic(
 
 def consensus(
     dataset, m, p, solve, step, steps, y0=None, q0=None, start=0, trace=False, tol=0.0, shards=None, on_iteration=None,
-    loss: Loss = LOGISTIC, agree: float | None = None,
+    loss: Loss = LOGISTIC,
 ):
     """Consensus training with any loss, ``solve`` finding each shard's model for its offsets.
 
-    With ``agree``, training ends once no weight of a shard is further than that from the
-    mean over shards, and raises ``Diverged`` if ``steps`` iterations don't suffice.
     Other arguments are those of :func:`consensus_logistic`.
     """
     run = LogisticRun()
@@ -209,15 +207,10 @@ def consensus(
         if on_iteration is not None:
             on_iteration(t, y, q)
         pending_hub = y[0].copy()
-        if agree is not None and float(np.max(np.abs(center(y)))) <= agree:
-            run.y, run.q, run.iterations = y, q, t + 1
-            return run
         fixed = _small(y - y_prev, y, tol) and _small(q - q_prev, q, tol) and taken == 1
         t += 1
         if fixed:
             break
-    if agree is not None:
-        raise Diverged(f"shards do not agree after {steps} iterations")
     last_done = t - 1
     if trace:
         _, hub_stats = yield Request(dataset, m, None, False, pending_hub, loss)
@@ -232,6 +225,34 @@ def consensus(
     return run
 
 
+def agreement(dataset, m, p, eta, loss: Loss, tol=1e-9, limit=100):
+    """Consensus training with any loss that goes on until no weight of a shard is further than ``tol`` from the mean.
+
+    Every iteration finds each shard's minimum for its offsets. The offsets then
+    move as if the shards' losses were quadratic, so that all would meet in one point; if
+    that leaves them further apart than before, the move is halved. The shards agree on the
+    minimum of the whole loss plus ``m * eta * |theta|^2``, m counting shards with rows.
+    """
+    run = LogisticRun()
+    run.shards, whole = yield from discover_shards(dataset, m, p)
+    y = q = start = move = np.zeros((len(run.shards), p))
+    closest = np.inf
+    solve = partial(minimise, eta=eta, loss=loss)
+    for run.iterations in range(1, limit + 1):
+        y, hess, _, _ = yield from solve_shards(solve, dataset, m, run.shards, y, q, whole, loss=loss)
+        apart = float(np.max(np.abs(center(y)), initial=0.0))
+        if apart <= tol * max(1.0, float(np.max(np.abs(y), initial=0.0))):
+            run.y, run.q = y, q
+            return run
+        if apart < closest:
+            meeting = np.linalg.solve(hess.sum(axis=0), np.einsum("sij,sj->i", hess, y))
+            closest, start, move = apart, q, np.einsum("sij,sj->si", hess, y - meeting)
+        else:
+            move = move / 2
+        q = start + move
+    raise Diverged(f"shards do not agree after {limit} iterations")
+
+
 def _trace_row(t, hub_stats, y):
     return (t, float(np.linalg.norm(hub_stats.grad)), -float(hub_stats.value), float(np.max(np.abs(center(y)))))
 

@@ -243,6 +243,27 @@ def frame_to_blocks(pdf: pd.DataFrame, keys: list[str]) -> dict[tuple, Block]:
     return blocks
 
 
+def by_group(stats: DataFrame, keys: list[str]) -> DataFrame:
+    """A statistics table with all rows of a group next to each other in one task, as :func:`stream_blocks` needs them."""
+    parts = max(1, int(stats.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return stats.repartition(parts, *keys).sortWithinPartitions(*keys)
+
+
+def stream_blocks(frames, keys: list[str]):
+    """(key, Block) of every group in the frames of a task, of which only one batch is held at a time."""
+    rest = None
+    for frame in frames:
+        if frame.empty:
+            continue
+        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        last = frame[keys].iloc[-1]
+        unfinished = (frame[keys].eq(last) | (frame[keys].isna() & last.isna())).all(axis=1)
+        yield from frame_to_blocks(frame[~unfinished], keys).items()
+        rest = frame[unfinished]
+    if rest is not None:
+        yield from frame_to_blocks(rest, keys).items()
+
+
 def gram_table(stats: DataFrame, keys: list[str], eta: float) -> DataFrame:
     """Long Gram table (keys..., i, j, value) in both orders, plus ``eta`` on the diagonal."""
     feat = stats.where((F.col("i") >= 0) & (F.col("j") >= 0))
