@@ -257,7 +257,7 @@ def _trace_row(t, hub_stats, y):
     return (t, float(np.linalg.norm(hub_stats.grad)), -float(hub_stats.value), float(np.max(np.abs(center(y)))))
 
 
-def logistic_ascent(dataset, p, eta, step, steps, penalty_sign=-1, step_per_row=False, trace=False, theta0=None):
+def logistic_ascent(dataset, p, eta, step, steps, penalty_sign=-1, step_per_row=False, trace=False, theta0=None, on_step=None):
     """theta += (s / n) (sum (b - sigmoid(theta.x)) x + sign * eta * theta), from ``theta0`` or zero.
 
     With ``step_per_row`` the step is ``step / n`` before the division by n.
@@ -282,6 +282,8 @@ def logistic_ascent(dataset, p, eta, step, steps, penalty_sign=-1, step_per_row=
         theta = theta + (s / n) * ascent
         if not np.all(np.isfinite(theta)):
             raise Diverged(f"logistic ascent weights are not finite after step {t + 1}")
+        if on_step is not None:
+            on_step(t, theta)
     run.y, run.iterations = theta[None, :], steps
     return run
 
