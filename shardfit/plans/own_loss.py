@@ -9,7 +9,7 @@ from shardfit.functions.losses import Loss
 from shardfit.models.logistic import LogisticRun, agreement, run_lockstep
 from shardfit.operators.loss_pass import Request, run_pass
 from shardfit.plans.common import ETA, SHARDS, dataset_widths
-from shardfit.session import pin, release
+from shardfit.session import pin, release, result_folder
 from shardfit.sources import observations as obs_src
 
 # Grows like the squared residual near zero and like the residual far from it, so that gross errors in labels hardly count.
@@ -27,7 +27,7 @@ def fit_own_loss(
 
     Returns a row per dataset and feature, with the number of rows and the loss summed over them, without
     the penalty ``eta`` that each shard adds. Raises ``Diverged`` if weights or losses aren't finite.
-    ``output`` is a new folder for the table.
+    The table is also written to ``output``, a new folder.
     """
     rows = pin(obs_src.current_valid(spark, folder, tasks=["regression"]).select("obs_id", "dataset", "features", "label"))
     try:
@@ -45,6 +45,5 @@ def fit_own_loss(
     for name, (stats, _) in zip(names, totals):
         out += [(name, f, float(v), int(stats.n[0]), float(stats.value[0])) for f, v in enumerate(theta[name])]
     models = spark.createDataFrame(out, "dataset string, feature int, weight double, n_rows long, total_loss double")
-    if output:
-        models.write.mode("errorifexists").parquet(output)
+    models.write.mode("errorifexists").parquet(result_folder(spark, output, "fit_own_loss"))
     return models

@@ -62,7 +62,8 @@ def training_rows(spark: SparkSession, folder: str, datasets: list[str]) -> Data
     return rows.where(F.col("dataset").isin(*datasets)).select("obs_id", "dataset", "features", "label")
 
 
-def _layout(cfg: dict) -> tuple[str, int]:
+def layout_of(cfg: dict) -> tuple[str, int]:
+    """The dataset of a config and the number of shards it is cut into."""
     if cfg["method"] in ("consensus_ridge", "linear_sharded_gd", "consensus_logistic"):
         return cfg["dataset"], int(cfg["shards"])
     return cfg["dataset"], 1
@@ -77,10 +78,10 @@ class LinearRuns:
         self.stats = {}
         if self.configs:
             rows = training_rows(spark, folder, datasets)
-            self.stats = shard_statistics(rows, [_layout(c) for c in self.configs])
+            self.stats = shard_statistics(rows, [layout_of(c) for c in self.configs])
 
     def shards(self, cfg: dict) -> RidgeShards | None:
-        ds, m = _layout(cfg)
+        ds, m = layout_of(cfg)
         blocks = blocks_of(self.stats, ds, m)
         return RidgeShards.from_blocks(blocks) if blocks else None
 

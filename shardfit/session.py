@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def build_session(master: str = "local[*]", app: str = "shardfit", shuffle_partitions: int = 8) -> SparkSession:
     """A session with the settings the jobs assume: UTC time, AQE and no web UI."""
@@ -42,6 +46,14 @@ def shared_folder(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/")
 
 
+def result_folder(spark: SparkSession, output: str | None, job: str) -> str:
+    """``output``, or a new folder for the tables that ``job`` leaves behind, below the checkpoint folder."""
+    if output is None:
+        output = f"{shared_folder(spark)}/results/{job}-{uuid.uuid4().hex}"
+        log.info("%s writes to %s", job, output)
+    return output.rstrip("/")
+
+
 # Rows per partition of a pinned table: large enough that a pass over small data
 # is a handful of tasks, small enough (a few hundred MB of features) for one task.
 ROWS_PER_PARTITION = 250_000

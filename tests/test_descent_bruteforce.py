@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal, localcontext
 
 import numpy as np
 
@@ -16,6 +17,22 @@ def _data(rows, ds):
     return g, np.stack(g["features"].to_numpy()), g["label"].to_numpy()
 
 
+def decay_steps(x, b, config):
+    """The steps with 150 digits, as weights may grow by 50 orders before they settle."""
+    with localcontext(prec=150):
+        exact = np.vectorize(Decimal, otypes=[object])
+        gram, xtb, n = exact(x.T @ x), exact(x.T @ b), len(b)
+        norm = lambda v: sum(a * a for a in v).sqrt()
+        theta, taken = exact(np.zeros(x.shape[1])), 0
+        for taken in range(1, int(config["steps"]) + 1):
+            new = theta - Decimal(config["step"]) / Decimal(taken).sqrt() / n * (gram @ theta - xtb)
+            done = norm(new - theta) < Decimal(config["tol"]) * max(norm(new), 1)
+            theta = new
+            if done:
+                break
+        return theta.astype(float), taken
+
+
 def test_linear_descents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     rows = obs_src.current_valid(spark, folder, tasks=["regression"]).toPandas()
@@ -28,14 +45,7 @@ def test_linear_descents(spark, data_root):
         theta = np.zeros(p)
         with np.errstate(over="ignore", invalid="ignore"):
             if c["method"] == "linear_decay_gd":
-                taken = 0
-                for t in range(1, int(c["steps"]) + 1):
-                    new = theta - (c["step"] / np.sqrt(t)) * (x.T @ (x @ theta - b)) / n
-                    taken = t
-                    done = np.linalg.norm(new - theta) < c["tol"] * max(np.linalg.norm(new), 1.0)
-                    theta = new
-                    if done:
-                        break
+                theta, taken = decay_steps(x, b, c)
                 mine = decay[decay.config_id == c["config_id"]].sort_values("feature")
                 assert (mine["iterations"] == taken).all()
             else:
