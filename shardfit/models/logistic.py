@@ -127,10 +127,10 @@ def discover_shards(dataset: str, m: int, p: int):
     return present, fits(stats.n, p)
 
 
-def solve_shards(solve, dataset, m, shards, y, q, whole, hub=None, loss: Loss = LOGISTIC):
+def solve_shards(solve, dataset, m, shards, y, q, whole, hub=None, loss: Loss = LOGISTIC, width=None):
     """What ``solve`` returns, from one job if tasks hold whole shards and from a pass per step if not."""
     if whole:
-        y, hess, taken, hub_stats = yield ShardTask(dataset, m, shards, y, q, solve, hub, loss)
+        y, hess, taken, hub_stats = yield ShardTask(dataset, m, shards, y, q, solve, hub, loss, width)
         if not np.all(np.isfinite(y)):
             raise Diverged("weights are not finite")
         return y, hess, taken, hub_stats
@@ -257,24 +257,18 @@ def _trace_row(t, hub_stats, y):
     return (t, float(np.linalg.norm(hub_stats.grad)), -float(hub_stats.value), float(np.max(np.abs(center(y)))))
 
 
-def logistic_ascent(dataset, p, eta, step, steps, penalty_sign=-1, step_per_row=False, trace=False, theta0=None, on_step=None):
-    """theta += (s / n) (sum (b - sigmoid(theta.x)) x + sign * eta * theta), from ``theta0`` or zero.
+def ascent_steps(dataset, m, shards, y, q, hub=None, *, eta, step, steps, penalty_sign=-1, step_per_row=False, trace=False):
+    """Ascent steps for a single shard that holds the whole dataset; see :func:`logistic_ascent`.
 
-    With ``step_per_row`` the step is ``step / n`` before the division by n.
-    Each step is one pass; the trace row of step t (the model after update t + 1)
-    comes from the next pass, which is evaluated at that model anyway.
+    In place of Hessians it returns a row per step: the weights after it, the length
+    of their gradient and their log-likelihood (both NaN without ``trace``).
     """
-    run = LogisticRun(shards=[0])
-    theta = np.zeros(p) if theta0 is None else np.array(theta0, dtype=np.float64)
-    n = None
+    theta, way = y[0], np.full((steps, y.shape[1] + 2), np.nan)
     for t in range(steps + (1 if trace else 0)):
         stats, _ = yield Request(dataset, 1, theta[None, :], False, None)
-        if n is None:
-            n = float(stats.n[0])
-            if n == 0:
-                break
+        n = float(stats.n[0])
         if trace and t > 0:
-            run.trace.append((t - 1, float(np.linalg.norm(stats.grad[0])), -float(stats.value[0]), None))
+            way[t - 1, -2:] = np.linalg.norm(stats.grad[0]), -stats.value[0]
         if t == steps:
             break
         s = step / n if step_per_row else step
@@ -282,9 +276,30 @@ def logistic_ascent(dataset, p, eta, step, steps, penalty_sign=-1, step_per_row=
         theta = theta + (s / n) * ascent
         if not np.all(np.isfinite(theta)):
             raise Diverged(f"logistic ascent weights are not finite after step {t + 1}")
-        if on_step is not None:
-            on_step(t, theta)
-    run.y, run.iterations = theta[None, :], steps
+        way[t, :-2] = theta
+    return theta[None, :], way[None], steps, None
+
+
+def logistic_ascent(dataset, p, eta, step, steps, penalty_sign=-1, step_per_row=False, trace=False, theta0=None, on_step=None):
+    """theta += (s / n) (sum (b - sigmoid(theta.x)) x + sign * eta * theta), from ``theta0`` or zero.
+
+    With ``step_per_row`` the step is ``step / n`` before the division by n.
+    If a task can hold the dataset, it takes all steps at once; else each step is one pass. The trace
+    row of step t (the model after update t + 1) comes from the next evaluation, which is at that model anyway.
+    """
+    run = LogisticRun(shards=[0], iterations=steps)
+    theta = np.zeros(p) if theta0 is None else np.array(theta0, dtype=np.float64)
+    present, whole = yield from discover_shards(dataset, 1, p)
+    run.y = theta[None, :]
+    if present:
+        settings = {"eta": eta, "step": step, "steps": steps, "penalty_sign": penalty_sign, "step_per_row": step_per_row, "trace": trace}
+        solve = partial(ascent_steps, **settings)
+        run.y, way, _, _ = yield from solve_shards(solve, dataset, 1, [0], run.y, np.zeros((1, p)), whole, width=p + 2)
+        for t, (*weights, norm, likelihood) in enumerate(way[0]):
+            if trace:
+                run.trace.append((t, float(norm), float(likelihood), None))
+            if on_step is not None:
+                on_step(t, np.array(weights))
     return run
 
 
@@ -297,7 +312,7 @@ def _answers(trainer, statistics, known: dict):
     while True:
         request = trainer.send(statistics)
         if isinstance(request, ShardTask):
-            key = ("shards", request.y.tobytes(), request.q.tobytes(), None if request.hub is None else request.hub.tobytes())
+            key = (id(request.solve), request.y.tobytes(), request.q.tobytes(), None if request.hub is None else request.hub.tobytes())
         else:
             key = tuple(v.tobytes() if isinstance(v, np.ndarray) else v for v in vars(request).values())
         if key not in known:
