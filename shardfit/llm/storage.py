@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -41,3 +42,9 @@ class Workspace:
         for df in stored:
             path = jvm.org.apache.hadoop.fs.Path(df._stored_at)
             path.getFileSystem(conf).delete(path, True)
+        self.free()
+
+    def free(self) -> None:
+        """Have Spark delete the shuffle files of jobs that are done, which it does when the JVM has collected their plans."""
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
