@@ -1,21 +1,24 @@
-"""A filter of fixed size that spares rows a shuffle when they can't find a partner."""
+"""A filter of bounded size that spares rows a shuffle when they can't find a partner."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The bitmap is sent as up to 2,048 rows of 4 KB.
-BITS = 1 << 26
+# Bits per wanted key, and how many there are at least and at most: the bitmap is sent whole, in rows of 4 KB, 64 MB in all.
+KEY_BITS = 32
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 29
 
 
 def flag_likely(rows: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column) -> DataFrame:
     """``rows`` with a column ``likely``: false only if no row of ``wanted`` has the same key.
 
-    The more keys are wanted, the more others are flagged too; a join has the last word.
+    About one other row in ``KEY_BITS`` is flagged too, and more once the bitmap has its full size; a join has the
+    last word. ``wanted`` is counted first, so it should be a stored table.
     """
-    bit = F.pmod(F.xxhash64(key), F.lit(BITS))
-    bitmap = wanted.select(F.pmod(F.xxhash64(wanted_key), F.lit(BITS)).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("likely_row"))
+    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (KEY_BITS * wanted.count()).bit_length()))
+    bit = F.pmod(F.xxhash64(key), F.lit(bits))
+    bitmap = wanted.select(F.pmod(F.xxhash64(wanted_key), F.lit(bits)).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("likely_row"))
     bitmap = bitmap.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("likely_bits"))
     place = F.bitmap_bit_position("likely_bit")
     byte = F.conv(F.hex(F.substring("likely_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")

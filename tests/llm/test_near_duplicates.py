@@ -57,6 +57,36 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert as_pairs(near_duplicate_groups(docs)) == sorted(brute_force(rows, 5, 80), key=str)
 
 
+def test_pages_on_one_template(spark, monkeypatch):
+    """Pages that share half of their text are told apart by their minhashes, and the few real copies among them are all found."""
+    pages = []
+    for seed in range(300):
+        own = prose(1000 + seed, 60).replace("\n", " ")
+        pages.append(f"{prose(7, 120)} {own}")
+    pages += [f"{page} end" for page in pages[:30]]
+    rows = list(enumerate(pages))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = brute_force(rows, 5, 80)
+    assert [r[2] for r in expected] == [*range(300), *range(30)]
+    assert as_pairs(near_duplicate_groups(docs)) == sorted(expected, key=str)
+
+    # Even if all pages share a key, few full sets are compared.
+    compared = []
+    linked = near_duplicates.linked
+    monkeypatch.setattr(near_duplicates, "linked", lambda sets, percent: compared.append(len(sets)) or linked(sets, percent))
+    sets = [near_duplicates.shingle_set(page.encode(), 5) for page in pages]
+    everything = np.arange(len(sets))
+    assert near_duplicates.linked_groups(sets, [everything, everything], 80).tolist() == [*range(300), *range(30)]
+    assert sum(compared) < 100
+
+
+def test_bands_follow_the_similarity():
+    for percent in (70, 80, 85, 95):
+        agree, bands = (percent / 100) ** near_duplicates.ROWS, near_duplicates.bands_for(percent)
+        assert 1 - (1 - (1 - agree) ** bands) ** 2 <= 1 / near_duplicates.MISSED
+        assert 1 - (1 - (1 - agree) ** (bands - 1)) ** 2 > 0.9 / near_duplicates.MISSED
+
+
 def test_odd_rows(odd_docs, odd_rows, no_docs):
     rows = [(r[0], r[1]) for r in odd_rows]
     assert as_pairs(near_duplicate_groups(odd_docs)) == sorted(brute_force(rows, 5, 80), key=str)
@@ -78,5 +108,5 @@ def test_components_of_chains_and_stars(spark):
 
 def test_equal_sets_have_equal_bands():
     shingles = near_duplicates.shingle_set(b"a b c d e f", 3)
-    assert (near_duplicates.band_hashes(shingles) == near_duplicates.band_hashes(np.sort(shingles))).all()
+    assert (near_duplicates.band_hashes(shingles, 12) == near_duplicates.band_hashes(shingles[::-1], 12)).all()
     assert len(shingles) == 4
