@@ -23,9 +23,8 @@ from shardfit.session import ship_package
 MIN_WORDS = 5
 # Share of words that must agree in place, by edit distance over words.
 MIN_SIMILARITY = 0.9
-# Buckets in which a sample of the words and word pairs is counted, and the part of the documents in it.
+# Buckets in which words and word pairs are counted.
 PAIR_BUCKETS = 1 << 20
-SAMPLED = 16
 # Bits of a SimHash, and how many may differ between two lines that are then compared word by word. At a similarity
 # of MIN_SIMILARITY about 20 differ, with a standard deviation of 4.
 HASH_BITS = 128
@@ -179,22 +178,21 @@ def linked_lines(lines: list[str], places: np.ndarray | None = None, groups: np.
         step += 1
 
 
-def _pair_ranks(rows: DataFrame) -> np.ndarray:
-    """How common the words and word pairs of each bucket are, as a power of two, in a sample; it decides on speed, not on results."""
+def _pair_ranks(nodes: DataFrame) -> np.ndarray:
+    """How common the words and word pairs of each bucket are among all different lines, as a power of two."""
 
     def count(batches):
         counts = np.zeros(PAIR_BUCKETS, np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                hashes, lines, _ = normal_words([text.as_py() or b""])
-                hashes = letter_hashes(hashes % np.uint64(LETTERS))
-                np.add.at(counts, word_pairs(hashes, lines)[1], 1)
-                np.add.at(counts, (hashes % np.uint64(PAIR_BUCKETS)).astype(np.int64), 1)
+            lines = batch.column("letters").to_pylist()
+            hashes = letter_hashes(np.frombuffer(b"".join(lines), "<u4") - np.uint32(FIRST_LETTER))
+            _, pairs, _ = word_pairs(hashes, np.repeat(np.arange(len(lines)), [len(line) // 4 for line in lines]))
+            words = (hashes % np.uint64(PAIR_BUCKETS)).astype(np.int64)
+            counts += np.bincount(np.concatenate([pairs, words]), minlength=PAIR_BUCKETS)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "n"])
 
-    sample = rows.where(F.pmod("key", F.lit(SAMPLED)) == 0).select("text")
-    found = sample.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where("n > 1")
+    found = nodes.select("letters").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where("n > 1")
     found = found.select(F.col("bucket").cast("int"), F.log2("n").cast("byte").alias("rank")).toArrow()
     ranks = np.zeros(PAIR_BUCKETS, np.uint8)
     ranks[found["bucket"].to_numpy()] = found["rank"].to_numpy()
@@ -324,7 +322,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     # From here on the nodes have the letters.
     described, lines = lines, work.save(lines.drop("letters"))
     work.drop(described)
-    roots = connected_components(work, _similar(work, nodes, _pair_ranks(texts)))
+    roots = connected_components(work, _similar(work, nodes, _pair_ranks(nodes)))
     roots = work.save(roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct()))
     # Most lines stand in one place and are like no other, so they go no further.
     nodes = flag_likely(nodes, F.col("node"), roots, F.col("node")).where("n > 1 OR likely").select("name", "node", "place")

@@ -136,3 +136,14 @@ def test_odd_rows(odd_docs, odd_rows, no_docs):
     assert found[0] == odd_rows[0][1] and found[12] == "" and found[13] == ""
     assert found[14] is None and found[15] == "" and found[17] == "word"
     assert drop_repeated_lines(no_docs).count() == 0
+
+
+def test_words_and_pairs_are_counted_in_all_lines(spark):
+    words = [[1, 2, 3, 4, 10 + i] for i in range(40)]
+    rows = [(bytearray((np.array(line) + fuzzy_lines.FIRST_LETTER).astype("<u4").tobytes()),) for line in words]
+    ranks = fuzzy_lines._pair_ranks(spark.createDataFrame(rows, "letters binary").repartition(3))
+    hashes = fuzzy_lines.letter_hashes(np.array(words[0]))
+    _, pairs, _ = fuzzy_lines.word_pairs(hashes, np.zeros(5, int))
+    single = (hashes % np.uint64(fuzzy_lines.PAIR_BUCKETS)).astype(int)
+    # 40 occurrences are between 2^5 and 2^6.
+    assert ranks[single].tolist() == [5, 5, 5, 5, 0] and ranks[pairs].tolist() == [5, 5, 5, 0]
