@@ -5,7 +5,6 @@ from __future__ import annotations
 import string
 from functools import cache
 from operator import ne
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,8 @@ DIFFERENT_BITS = 44
 # A word is told from others by one of so many letters, the characters from the second number on; so many tell the votes of words apart.
 LETTERS, FIRST_LETTER = 1 << 20, 0x10000
 VOTERS = 20_000
+# Groups in which the words of a line are counted before it is compared word by word.
+WORD_GROUPS = 128
 # Lines compared at once, and rows that one task gets at a time.
 BLOCK_LINES = 1000
 BIN_ROWS = 20_000
@@ -103,27 +104,11 @@ def pair_keys(hashes: np.ndarray, starts: np.ndarray, ranks: np.ndarray) -> tupl
     return keys[order][taken].view(np.int64), np.append(0, np.cumsum(wanted))
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, a column of the table at a time as bits of a number (Myers, 1999)."""
-    places: dict[str, int] = {}
-    for i, letter in enumerate(a):
-        places[letter] = places.get(letter, 0) | 1 << i
-    every, last = (1 << len(a)) - 1, 1 << len(a) >> 1
-    up, down, distance = every, 0, len(a)
-    for letter in b:
-        same = places.get(letter, 0)
-        across = (((same & up) + up) ^ up) | same
-        more, less = down | (every & ~(across | up)), up & across
-        distance += bool(more & last) - bool(less & last)
-        more, less = more << 1 | 1, less << 1
-        up, down = every & (less | ~(same | down | more)), every & more & (same | down)
-    return distance
-
-
 @cache
-def _signs() -> np.ndarray:
-    """What each letter adds to each bit's vote."""
-    return np.random.default_rng(7).choice(np.array([-1, 1], np.int16), (VOTERS, HASH_BITS))
+def _votes(counter: type) -> np.ndarray:
+    """Each letter's vote for each bit, a counter per bit; eight bytes of counters are added up as one number."""
+    signs = np.random.default_rng(7).choice(np.array([-1, 1], np.int16), (VOTERS, HASH_BITS))
+    return (signs > 0).astype(counter).view(np.uint64)
 
 
 def sim_hashes(lines: list[str]) -> np.ndarray:
@@ -131,23 +116,51 @@ def sim_hashes(lines: list[str]) -> np.ndarray:
     found = [np.empty((0, HASH_BITS // 64), np.uint64)]
     for part in (lines[start : start + 100] for start in range(0, len(lines), 100)):
         letters = np.frombuffer("".join(part).encode("utf-32-le"), "<u4")
-        starts = np.cumsum([0] + [len(line) for line in part[:-1]])
-        votes = np.add.reduceat(_signs()[letters % VOTERS], starts, axis=0, dtype=np.int16 if len(letters) < 1 << 15 else np.int64)
-        found.append(np.packbits(votes > 0, axis=1).view(np.uint64))
+        sizes = np.array([len(line) for line in part])
+        # No counter may overflow into the next.
+        counter = next(kind for kind in (np.uint8, np.uint16, np.uint64) if sizes.max() <= np.iinfo(kind).max)
+        votes = np.add.reduceat(_votes(counter)[letters % VOTERS], np.cumsum(sizes) - sizes, axis=0).view(counter)
+        found.append(np.packbits(votes > sizes[:, None] // 2, axis=1).view(np.uint64))
     return np.concatenate(found)
 
 
+def word_counts(lines: list[str]) -> np.ndarray:
+    """How often each line (a letter per word) has the words of each of WORD_GROUPS groups."""
+    letters = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
+    places = np.repeat(np.arange(len(lines)) * WORD_GROUPS, [len(line) for line in lines]) + letters % WORD_GROUPS
+    return np.bincount(places, minlength=len(lines) * WORD_GROUPS).astype(np.int32).reshape(-1, WORD_GROUPS)
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
-    """Whether so many edits turn one line (a letter per word) into the other; most pairs need no table for it."""
+    """Whether so many edits turn one line (a letter per word) into the other.
+
+    For each number of edits and each shift between the lines, only the furthest place that
+    they reach together is kept (Ukkonen, 1985), so the work grows with the edits and not with the lines' lengths.
+    """
     if sum(map(ne, a, b)) + abs(len(a) - len(b)) <= edits:
         return True
-    if len(set(a) - set(b)) > edits:
+    shift = len(b) - len(a)
+    if abs(shift) > edits:
         return False
-    start = len(commonprefix((a, b)))
-    a, b = a[start:], b[start:]
-    end = len(commonprefix((a[::-1], b[::-1])))
-    a, b = a[: len(a) - end], b[: len(b) - end]
-    return (edit_distance(a, b) if a and b else len(a) + len(b)) <= edits
+    # Lines that end differently, so that no place is past the end.
+    a, b = a + "\0", b + "\1"
+    last, size, middle = len(a) - 1, len(b), edits + 1
+    reached = [-2] * (2 * middle + 1)
+    reached[middle] = -1
+    for left in range(edits, -1, -1):
+        further = [-2] * len(reached)
+        # Shifts that the edits made can reach, and from which those left lead to the lines' ends.
+        for by in range(max(left - edits, shift - left), min(edits - left, shift + left) + 1):
+            at = middle + by
+            place = max(reached[at] + 1, reached[at - 1], reached[at + 1] + 1)
+            if 0 <= place <= last and place + by < size:
+                while a[place] == b[place + by]:
+                    place += 1
+                further[at] = place
+        if further[middle + shift] == last:
+            return True
+        reached = further
+    return False
 
 
 def linked_lines(lines: list[str], places: np.ndarray | None = None, groups: np.ndarray | None = None) -> np.ndarray:
@@ -156,11 +169,12 @@ def linked_lines(lines: list[str], places: np.ndarray | None = None, groups: np.
     All pairs within a group count: ``groups`` (in order) has the group of each of
     ``places``, which are numbers of lines. By default all lines are one group. Members are compared with
     the next one of their group, then with the one after it, and so on, for all
-    groups at once; pairs that are already connected or whose SimHashes are far apart are passed over.
+    groups at once. Passed over are pairs that are already connected, whose SimHashes are far apart, or of which one
+    line has more words that the other lacks than may be edited.
     """
     places = np.arange(len(lines)) if places is None else places
     groups = np.zeros(len(places)) if groups is None else groups
-    hashes, sizes, roots = sim_hashes(lines), np.array([len(line) for line in lines]), np.arange(len(lines))
+    hashes, counts, sizes, roots = sim_hashes(lines), word_counts(lines), np.array([len(line) for line in lines]), np.arange(len(lines))
     firsts, step = np.arange(len(places)), 1
     while True:
         firsts = firsts[: np.searchsorted(firsts, len(places) - step)]
@@ -172,6 +186,8 @@ def linked_lines(lines: list[str], places: np.ndarray | None = None, groups: np.
         a, b = a[apart], b[apart]
         edits = allowed_edits(np.maximum(sizes[a], sizes[b]))
         near = (np.bitwise_count(hashes[a] ^ hashes[b]).sum(axis=1) <= DIFFERENT_BITS) & (abs(sizes[a] - sizes[b]) <= edits)
+        a, b, edits = a[near], b[near], edits[near]
+        near = abs(counts[a] - counts[b]).sum(axis=1) + abs(sizes[a] - sizes[b]) <= 2 * edits
         for i, j, most in zip(a[near].tolist(), b[near].tolist(), edits[near].tolist()):
             if roots[i] != roots[j] and within_edits(lines[i], lines[j], most):
                 roots[roots == max(roots[i], roots[j])] = min(roots[i], roots[j])

@@ -104,6 +104,19 @@ def test_sim_hashes_pass_all_similar_lines():
     assert (np.bitwise_count(a[1:] ^ a[:-1]).sum(axis=1) > fuzzy_lines.DIFFERENT_BITS).mean() > 0.97
 
 
+def test_few_lines_with_the_same_common_words_are_compared_word_by_word(monkeypatch):
+    """Made-up lines that are half common words, as in prose, and of which every second one has a similar one."""
+    draw = random.Random(7)
+    letters = lambda size, among: [chr(fuzzy_lines.FIRST_LETTER + draw.randrange(among)) for _ in range(size)]
+    lines = [letters(30, 20) + letters(30, 5000) for _ in range(60)]
+    similar = [["\U000fffff", *line[1:30], *line[31:]] for line in lines[::2]]
+    compared = []
+    monkeypatch.setattr(fuzzy_lines, "within_edits", lambda a, b, edits: compared.append(a) or within_edits(a, b, edits))
+    roots = linked_lines(["".join(line) for line in lines + similar])
+    assert roots.tolist() == [*range(60), *range(0, 60, 2)]
+    assert len(compared) <= 35
+
+
 def test_result_equals_comparing_all_lines(spark):
     """Made-up lines with shared phrases: a line stays if no earlier one is in its group."""
     draw = random.Random(6)
