@@ -44,3 +44,21 @@ def test_a_trainer_reads_its_rows_once(spark, rows, monkeypatch):
     run = logistic.run_lockstep(rows.mapInArrow(count, SCHEMA), {"a": logistic.logistic_ascent("d2", 2, 0.1, 1.0, 5)})["a"]
     assert run.passes == 5 and np.isfinite(run.y).all()
     assert read.value == 81
+
+
+def test_many_steps_need_few_passes_and_change_no_result(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(400, 3))
+    made = [("d", i, row.tolist(), float(row @ [1.0, -2.0, 0.5] + draw.normal() > 0)) for i, row in enumerate(x)]
+    table = spark.createDataFrame(made, SCHEMA).repartition(3)
+
+    def run():
+        trainers = {sign: logistic.logistic_ascent("d", 3, 0.1, 2.0, 300, sign, trace=True) for sign in (-1, 1)}
+        return logistic.run_lockstep(table, trainers)
+
+    whole = run()
+    monkeypatch.setattr(logistic, "fits", lambda sizes, p: False)
+    for sign, found in run().items():
+        assert found.passes < 60
+        np.testing.assert_allclose(found.y, whole[sign].y, rtol=1e-9)
+        np.testing.assert_allclose([row[:3] for row in found.trace], [row[:3] for row in whole[sign].trace], rtol=1e-7)
