@@ -6,8 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shardfit.functions.losses import LOGISTIC
 from shardfit.models import logistic
+from shardfit.operators import loss_pass
 from shardfit.operators.loss_pass import PackedRows, Request, run_pass
+from shardfit.operators.whole_shards import fits
 
 SCHEMA = "dataset string, obs_id long, features array<double>, label double"
 
@@ -62,3 +65,12 @@ def test_many_steps_need_few_passes_and_change_no_result(spark, monkeypatch):
         assert found.passes < 60
         np.testing.assert_allclose(found.y, whole[sign].y, rtol=1e-9)
         np.testing.assert_allclose([row[:3] for row in found.trace], [row[:3] for row in whole[sign].trace], rtol=1e-7)
+
+
+def test_large_shards_are_kept_whole_and_summed_in_blocks(monkeypatch):
+    draw = np.random.default_rng(6)
+    x, b, model = draw.normal(size=(1000, 4)), draw.integers(2, size=1000).astype(float), draw.normal(size=4)
+    at_once = loss_pass.row_sums(x, b, model, LOGISTIC, True)
+    monkeypatch.setattr(loss_pass, "ROWS_AT_ONCE", 64)
+    np.testing.assert_allclose(loss_pass.row_sums(x, b, model, LOGISTIC, True), at_once, rtol=1e-12)
+    assert fits(np.full(8, 600_000), 8)
