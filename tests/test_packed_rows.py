@@ -5,12 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shardfit.functions.losses import LOGISTIC
 from shardfit.models import logistic
 from shardfit.operators import loss_pass
 from shardfit.operators.loss_pass import PackedRows, Request, run_pass
-from shardfit.operators.whole_shards import fits
+from shardfit.operators.whole_shards import WholeShards, fits
 
 SCHEMA = "dataset string, obs_id long, features array<double>, label double"
 
@@ -74,3 +75,16 @@ def test_large_shards_are_kept_whole_and_summed_in_blocks(monkeypatch):
     monkeypatch.setattr(loss_pass, "ROWS_AT_ONCE", 64)
     np.testing.assert_allclose(loss_pass.row_sums(x, b, model, LOGISTIC, True), at_once, rtol=1e-12)
     assert fits(np.full(8, 600_000), 8)
+
+
+def test_every_core_has_its_share_of_each_datasets_shards(spark, rows):
+    cores, merging = spark.sparkContext.defaultParallelism, "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    # The shards of larger tables are packed by many tasks.
+    spark.conf.set(merging, "false")
+    try:
+        packed = WholeShards(rows, "obs_id")._pack([("d2", 2 * cores), ("d3", cores)])
+        found = packed.groupBy("dataset", F.spark_partition_id().alias("core")).count().collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sorted(tuple(row) for row in found) == [(name, core, count) for name, count in (("d2", 2), ("d3", 1)) for core in range(cores)]
